@@ -95,8 +95,11 @@ def paper_project(kept: DataFrame) -> DataFrame:
     )
 
 
-def paper_table(kept: DataFrame) -> DataFrame:
-    """The paper table from kept records: typed timestamps, optional fields null when ''."""
+def paper_table(kept: DataFrame, extra: tuple = ()) -> DataFrame:
+    """The paper table from kept records: typed timestamps, optional fields null when ''.
+
+    ``extra`` columns of the record are appended after the table's own.
+    """
     return kept.select(
         F.col("id").alias("paper_id"),
         "title",
@@ -107,6 +110,7 @@ def paper_table(kept: DataFrame) -> DataFrame:
         null_if_empty(F.col("comment")).alias("comment"),
         null_if_empty(F.col("doi")).alias("doi"),
         null_if_empty(F.col("primary_category")).alias("primary_category"),
+        *extra,
     )
 
 

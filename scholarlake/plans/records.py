@@ -156,3 +156,22 @@ def snapshot_overlay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_overlay(base, incoming, ["id"]).select(
         "id", "updated", "run_date", "chunk", "title", "origin"
     )
+
+
+def coauthor_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from scholarlake.operators.graph import coauthor_components
+
+    return coauthor_components(_kept(spark, data_dir))
+
+
+def author_disambiguation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from scholarlake.operators.graph import author_disambiguation
+
+    records = _records(spark, data_dir)
+    return author_disambiguation(valid_records(records), kept_records(records))
+
+
+def paper_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from scholarlake.operators.similarity import paper_recommendations
+
+    return paper_recommendations(_kept(spark, data_dir))
