@@ -1,0 +1,65 @@
+"""A replay-safe keyed table for ``foreachBatch`` sinks.
+
+Each micro-batch writes the new current rows of the keys it touched into its
+own ``_batch=<id>`` folder (dynamic partition overwrite, so a batch replayed
+after a failure replaces its own folder and nothing else). The current table is,
+for every group key, the rows of the latest batch that wrote that group. No
+path is ever overwritten while the same plan reads it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BATCH = "_batch"
+
+
+def append_version(rows: DataFrame, root: str, batch_id: int) -> None:
+    (
+        rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(root)
+    )
+
+
+def exists(spark: SparkSession, root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
+
+
+def read_current(
+    spark: SparkSession,
+    root: str,
+    keys: list[str],
+    schema: StructType | None = None,
+    before: int | None = None,
+) -> DataFrame | None:
+    """Rows of each key group's latest batch, without the batch column; None before any write.
+
+    With ``before``, only batches with a smaller id count: a batch reading its
+    own previous state ignores a partial earlier attempt of itself.
+    """
+    if not exists(spark, root):
+        return None
+    df = spark.read.parquet(root)
+    if before is not None:
+        df = df.where(F.col(BATCH) < F.lit(int(before)))
+    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    out = df.withColumn("_r", F.rank().over(latest)).where(F.col("_r") == 1).drop("_r", BATCH)
+    if schema is not None:
+        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return out
+
+
+def current_for(
+    spark: SparkSession, root: str, keys: list[str], touched: DataFrame, before: int
+) -> DataFrame | None:
+    """Current rows, as of batches before ``before``, of the key groups present in ``touched``."""
+    current = read_current(spark, root, keys, before=before)
+    if current is None:
+        return None
+    return current.join(touched.select(*keys).distinct(), keys, "left_semi")
