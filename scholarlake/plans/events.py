@@ -41,3 +41,20 @@ def jsonl_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_validate(read_table(spark, data_dir, "record_lines"))
+
+
+# SQL over the raw tables (DuckDB dialect) stating what the jobs above return;
+# the tests run each one and compare it with the job's result.
+
+STAGE_HEALTH_SQL = """
+WITH e AS (SELECT lower(regexp_replace(stage, '^\\s+|\\s+$', '', 'g')) AS stage,
+                  CAST(ts AS DATE) AS day, ts, is_error, duration_s, payload FROM stage_events)
+SELECT stage, day, count(*) AS invocations, count(*) FILTER (WHERE is_error) AS errors,
+  sum(duration_s) AS total_duration_s, avg(CAST(duration_s AS DOUBLE)) AS mean_duration_s,
+  CASE WHEN json_valid(latest) THEN json_extract_string(latest, '$.jobRunState') END AS latest_state
+FROM (SELECT *, (list(payload ORDER BY ts DESC, payload DESC NULLS LAST)
+                 OVER (PARTITION BY stage, day))[1] AS latest FROM e)
+GROUP BY stage, day, latest"""
+
+STAGE_EVENT_DEDUP_SQL = """
+SELECT stage, ts, is_error, duration_s, payload, count(*) AS copies FROM stage_events GROUP BY ALL"""

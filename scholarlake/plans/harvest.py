@@ -155,3 +155,83 @@ def etl_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "record_lines")
     gated = runs.etl_gate(lines, runs.run_manifest(_log(spark, data_dir)))
     return gated.select("path", "line_no", "run_date", "line")
+
+
+# SQL over the raw tables (DuckDB dialect) stating what the jobs above return;
+# the tests run each one and compare it with the job's result.
+
+# One row per logged (run, offset): good when any row is ok, with the latest ts.
+OFFSET_OUTCOMES_SQL = """
+offsets AS (
+  SELECT run_id, start_index, max(run_date) AS run_date, bool_or(ok) AS good, max(ts) AS ts
+  FROM harvest_log GROUP BY run_id, start_index
+)"""
+
+RUN_MANIFEST_SQL = "WITH " + OFFSET_OUTCOMES_SQL + """
+SELECT run_id, max(run_date) AS run_date, max(ts) AS timestamp_utc,
+  count(*) AS expected_chunks,
+  count(*) FILTER (WHERE good) AS successful_chunks,
+  count(*) FILTER (WHERE NOT good) AS failed_chunks,
+  CASE WHEN count(*) FILTER (WHERE NOT good) = 0 THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+  coalesce(list('chunk_' || start_index || '.xml' ORDER BY start_index) FILTER (WHERE good),
+           []::VARCHAR[]) AS chunks,
+  coalesce(list(start_index ORDER BY start_index) FILTER (WHERE NOT good), []::BIGINT[]) AS failed_indexes
+FROM offsets GROUP BY run_id"""
+
+RESUME_OFFSETS_SQL = "WITH " + OFFSET_OUTCOMES_SQL + """
+SELECT run_id, max(run_date) AS run_date, min(start_index) AS resume_from, count(*) AS n_failed
+FROM offsets WHERE NOT good GROUP BY run_id"""
+
+MISSING_CHUNKS_SQL = """
+WITH r AS (SELECT run_id, max(run_date) AS run_date, max(start_index) AS top FROM harvest_log GROUP BY run_id),
+e AS (SELECT run_id, run_date, unnest(range(0, top + 1, 1000)) AS start_index FROM r)
+SELECT run_id, run_date, start_index FROM e
+WHERE NOT EXISTS (SELECT 1 FROM harvest_log l WHERE l.run_id = e.run_id AND l.start_index = e.start_index)"""
+
+HARVEST_DAILY_SUMMARY_SQL = "WITH m AS (" + RUN_MANIFEST_SQL + "), g AS (" + MISSING_CHUNKS_SQL + """)
+SELECT run_date, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS success_runs,
+  sum(expected_chunks) AS chunks_attempted, sum(failed_chunks) AS chunks_failed,
+  coalesce((SELECT count(*) FROM g WHERE g.run_date = m.run_date), 0) AS missing,
+  count(*) FILTER (WHERE status = 'SUCCESS') > 0 AS publishable,
+  arg_max(run_id, (timestamp_utc, run_id)) FILTER (WHERE status = 'SUCCESS') AS latest_success_run
+FROM m GROUP BY run_date"""
+
+ETL_GATE_SQL = "WITH m AS (" + RUN_MANIFEST_SQL + """)
+SELECT path, line_no, run_date, line FROM record_lines
+WHERE run_date IN (SELECT run_date FROM m WHERE status = 'SUCCESS')"""
+
+# Fetched pages with their entry-tag count and outcome.
+PAGE_OUTCOMES_SQL = """
+classified AS (
+  SELECT *, coalesce(len(regexp_extract_all(body, '<(?:[A-Za-z_][A-Za-z0-9_.\\-]*:)?entry(?:\\s|>|/>)')), 0)::INTEGER AS n_entries,
+    CASE WHEN http_status = 200 AND body IS NOT NULL
+              AND len(regexp_extract_all(body, '<(?:[A-Za-z_][A-Za-z0-9_.\\-]*:)?entry(?:\\s|>|/>)')) >= 1 THEN 'good'
+         WHEN http_status = 200 AND body IS NOT NULL THEN 'end'
+         ELSE 'failed' END AS outcome
+  FROM feed_pages
+),
+page_runs AS (
+  SELECT run_id, max(run_date) AS run_date,
+         count(DISTINCT start_index) FILTER (WHERE outcome = 'good') AS successful_chunks,
+         count(DISTINCT start_index) FILTER (WHERE outcome = 'failed') AS failed_chunks
+  FROM classified WHERE outcome <> 'end' GROUP BY run_id
+),
+published AS (
+  SELECT run_date, max(run_id) AS run_id FROM page_runs WHERE failed_chunks = 0 GROUP BY run_date
+)"""
+
+PAGE_CLASSIFY_SQL = "WITH " + PAGE_OUTCOMES_SQL + """
+SELECT run_id, start_index, run_date, http_status, attempts, n_entries, outcome,
+       outcome = 'end' OR (outcome = 'good' AND n_entries < 100) AS is_last
+FROM classified"""
+
+SNAPSHOT_PROMOTE_SQL = "WITH " + PAGE_OUTCOMES_SQL + """
+SELECT DISTINCT c.run_date, c.start_index, c.run_id, c.body
+FROM classified c JOIN published p ON c.run_id = p.run_id
+WHERE c.outcome = 'good'"""
+
+STALE_CHUNK_REPORT_SQL = "WITH " + PAGE_OUTCOMES_SQL + """,
+good AS (SELECT DISTINCT run_date, run_id, start_index FROM classified WHERE outcome = 'good')
+SELECT g.run_date, g.run_id, g.start_index FROM good g JOIN published p ON g.run_date = p.run_date
+WHERE g.run_id <> p.run_id
+  AND g.start_index NOT IN (SELECT start_index FROM good x WHERE x.run_id = p.run_id)"""

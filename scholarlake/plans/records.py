@@ -175,3 +175,178 @@ def paper_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from scholarlake.operators.similarity import paper_recommendations
 
     return paper_recommendations(_kept(spark, data_dir))
+
+
+# SQL over the raw tables (DuckDB dialect) stating what the jobs above return;
+# the tests run each one and compare it with the job's result.
+
+# Records passing the validity test: a non-empty id, and published and updated
+# each '' or a real instant written yyyy-MM-ddTHH:mm:ssZ.
+VALID_RECORDS_SQL = """
+valid AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(published, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+         THEN try_strptime(published, '%Y-%m-%dT%H:%M:%SZ') END AS pub_ts,
+    CASE WHEN regexp_full_match(updated, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+         THEN try_strptime(updated, '%Y-%m-%dT%H:%M:%SZ') END AS upd_ts
+  FROM feed_records
+  WHERE id <> ''
+    AND (published = '' OR (regexp_full_match(published, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+                            AND try_strptime(published, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL))
+    AND (updated = '' OR (regexp_full_match(updated, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+                          AND try_strptime(updated, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL))
+)"""
+
+# The kept record of each id: newest updated ('' oldest), then greatest title and summary.
+KEPT_RECORDS_SQL = VALID_RECORDS_SQL + """,
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id
+      ORDER BY upd_ts DESC NULLS LAST, title DESC, summary DESC) AS rn
+    FROM valid) WHERE rn = 1
+)"""
+
+PAPER_DEDUP_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT id, title, summary, published, updated, authors, categories FROM kept"""
+
+PAPER_TABLE_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT id AS paper_id, title, summary AS abstract, pub_ts AS journal_publication_date,
+       upd_ts AS updated_date, nullif(journal_ref, '') AS journal_ref, nullif(comment, '') AS comment,
+       nullif(doi, '') AS doi, nullif(primary_category, '') AS primary_category
+FROM kept"""
+
+PAPER_PROJECT_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT id AS paper_id, title, summary AS abstract, published AS journal_publication_date,
+       updated AS updated_date FROM kept"""
+
+CONTRIBUTOR_DIM_SQL = "WITH " + VALID_RECORDS_SQL + """
+SELECT DISTINCT ('0x' || substr(md5(name), 1, 15))::BIGINT AS contributor_id, name
+FROM (SELECT unnest(authors) AS name FROM valid) WHERE name IS NOT NULL"""
+
+CATEGORY_DIM_SQL = "WITH " + VALID_RECORDS_SQL + """
+SELECT DISTINCT ('0x' || substr(md5(code), 1, 15))::BIGINT AS category_id, code AS category_code
+FROM (SELECT unnest(categories) AS code FROM valid) WHERE code IS NOT NULL AND code <> ''"""
+
+AUTHOR_POSITIONS_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT paper_id, author_order, name FROM (
+  SELECT id AS paper_id, unnest(range(1, len(authors) + 1))::INTEGER AS author_order,
+         unnest(authors) AS name FROM kept) WHERE name IS NOT NULL"""
+
+CONTRIBUTOR_ROLE_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT paper_id, author_order, name,
+       CASE WHEN submitter IS NOT NULL AND submitter = name THEN 'submitter' ELSE 'author' END AS role
+FROM (SELECT id AS paper_id, submitter, unnest(range(1, len(authors) + 1))::INTEGER AS author_order,
+             unnest(authors) AS name FROM kept) WHERE name IS NOT NULL"""
+
+PAPER_CONTRIBUTOR_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT paper_id, ('0x' || substr(md5(name), 1, 15))::BIGINT AS contributor_id, author_order,
+       CASE WHEN submitter IS NOT NULL AND submitter = name THEN 'submitter' ELSE 'author' END AS role
+FROM (SELECT id AS paper_id, submitter, unnest(range(1, len(authors) + 1))::INTEGER AS author_order,
+             unnest(authors) AS name FROM kept) WHERE name IS NOT NULL"""
+
+PAPER_CATEGORY_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT DISTINCT id AS paper_id, ('0x' || substr(md5(code), 1, 15))::BIGINT AS category_id
+FROM (SELECT id, unnest(categories) AS code FROM kept) WHERE code IS NOT NULL AND code <> ''"""
+
+PAPER_SUBMISSION_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT id AS paper_id, pub_ts AS submission_date,
+  CASE WHEN regexp_full_match(version, '\\s*\\d+\\s*') THEN TRY_CAST(trim(version) AS INTEGER)
+       WHEN regexp_matches(id, 'v\\d+$') THEN TRY_CAST(regexp_extract(id, 'v(\\d+)$', 1) AS INTEGER)
+  END AS version,
+  upd_ts AS updated, nullif(submitter, '') AS submitter
+FROM kept"""
+
+TEAM_SIZE_DISTRIBUTION_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT primary_category, len(list_filter(authors, lambda a: a IS NOT NULL))::INTEGER AS n_authors,
+       count(*) AS n_papers
+FROM kept GROUP BY 1, 2"""
+
+CATEGORY_ACTIVITY_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT code AS category_code, CAST(date_trunc('month', pub_ts) AS DATE) AS month,
+       count(DISTINCT id) AS n_papers
+FROM (SELECT id, pub_ts, unnest(categories) AS code FROM kept)
+WHERE code IS NOT NULL AND code <> '' AND pub_ts IS NOT NULL
+GROUP BY 1, 2"""
+
+PRIMARY_CATEGORY_SHARE_SQL = "WITH " + KEPT_RECORDS_SQL + """,
+c AS (SELECT primary_category, count(*) AS n_papers FROM kept
+      WHERE primary_category <> '' GROUP BY 1)
+SELECT primary_category, n_papers, n_papers / sum(n_papers) OVER () AS share,
+       (rank() OVER (ORDER BY n_papers DESC))::INTEGER AS rank
+FROM c"""
+
+COAUTHOR_PAIRS_SQL = "WITH " + KEPT_RECORDS_SQL + """,
+l AS (SELECT DISTINCT id, ('0x' || substr(md5(name), 1, 15))::BIGINT AS cid
+      FROM (SELECT id, unnest(authors) AS name FROM kept) WHERE name IS NOT NULL)
+SELECT a.cid AS contributor_a, b.cid AS contributor_b, count(DISTINCT a.id) AS n_papers
+FROM l a JOIN l b ON a.id = b.id AND a.cid < b.cid GROUP BY 1, 2"""
+
+CATEGORY_COOCCURRENCE_SQL = "WITH " + KEPT_RECORDS_SQL + """,
+l AS (SELECT DISTINCT id, code FROM (SELECT id, unnest(categories) AS code FROM kept)
+      WHERE code IS NOT NULL AND code <> '')
+SELECT a.code AS code_a, b.code AS code_b, count(DISTINCT a.id) AS n_papers
+FROM l a JOIN l b ON a.id = b.id AND a.code < b.code GROUP BY 1, 2"""
+
+CONTRIBUTOR_PRODUCTIVITY_SQL = "WITH " + KEPT_RECORDS_SQL + """,
+l AS (SELECT id, pub_ts, name, pos FROM (
+        SELECT id, pub_ts, unnest(authors) AS name, unnest(range(1, len(authors) + 1)) AS pos FROM kept)
+      WHERE name IS NOT NULL)
+SELECT ('0x' || substr(md5(name), 1, 15))::BIGINT AS contributor_id, name,
+       count(DISTINCT id) AS n_papers,
+       count(DISTINCT regexp_replace(id, 'v\\d+$', '')) AS n_works,
+       count(DISTINCT CASE WHEN pos = 1 THEN id END) AS n_first,
+       min(pub_ts) AS first_published, max(pub_ts) AS last_published
+FROM l GROUP BY name"""
+
+INSTITUTION_RANKING_SQL = "WITH " + VALID_RECORDS_SQL + """,
+p AS (SELECT DISTINCT a.affiliation AS affiliation, regexp_replace(id, 'v\\d+$', '') AS work
+      FROM (SELECT id, unnest(authorships) AS a FROM valid)
+      WHERE a.affiliation IS NOT NULL AND a.affiliation <> ''),
+c AS (SELECT affiliation, count(*) AS n_works FROM p GROUP BY 1),
+r AS (SELECT affiliation, n_works, (rank() OVER (ORDER BY n_works DESC))::INTEGER AS rank FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
+VERSION_HISTORY_SQL = "WITH s AS (" + PAPER_SUBMISSION_SQL + """),
+w AS (SELECT *, regexp_replace(paper_id, 'v\\d+$', '') AS work_id FROM s)
+SELECT paper_id, work_id, version, count(*) OVER (PARTITION BY work_id) AS n_versions,
+       row_number() OVER (PARTITION BY work_id
+         ORDER BY version DESC NULLS LAST, updated DESC NULLS LAST, paper_id DESC) = 1 AS is_latest
+FROM w"""
+
+MONTHLY_NEW_WORKS_SQL = "WITH s AS (" + PAPER_SUBMISSION_SQL + """),
+d AS (SELECT regexp_replace(paper_id, 'v\\d+$', '') AS work_id, submission_date, version,
+             CAST(date_trunc('month', submission_date) AS DATE) AS month
+      FROM s WHERE submission_date IS NOT NULL),
+f AS (SELECT CAST(date_trunc('month', min(submission_date)) AS DATE) AS month FROM d GROUP BY work_id),
+n AS (SELECT month, count(*) AS new_works FROM f GROUP BY 1),
+m AS (SELECT month, count(*) AS versions, count(*) FILTER (WHERE version > 1) AS revised FROM d GROUP BY 1)
+SELECT m.month, coalesce(n.new_works, 0) AS new_works, versions, revised
+FROM m LEFT JOIN n USING (month)"""
+
+FIELD_COVERAGE_SQL = """
+SELECT run_date, count(*) AS records,
+  count(*) FILTER (WHERE doi <> '') AS with_doi,
+  count(*) FILTER (WHERE journal_ref <> '') AS with_journal_ref,
+  count(*) FILTER (WHERE comment <> '') AS with_comment,
+  count(*) FILTER (WHERE primary_category <> '') AS with_primary_category,
+  count(*) FILTER (WHERE len(authors) = 0) AS no_authors,
+  count(*) FILTER (WHERE len(categories) = 0) AS no_categories,
+  count(*) FILTER (WHERE NOT (
+    id <> ''
+    AND (published = '' OR (regexp_full_match(published, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+                            AND try_strptime(published, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL))
+    AND (updated = '' OR (regexp_full_match(updated, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+                          AND try_strptime(updated, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL)))) AS invalid
+FROM feed_records GROUP BY run_date"""
+
+DUPLICATE_ID_REPORT_SQL = """
+WITH c AS (SELECT id, count(*) AS n_rows, count(DISTINCT updated) AS n_updated,
+                  min(run_date) AS first_run_date, max(run_date) AS last_run_date
+           FROM feed_records GROUP BY id HAVING count(*) > 1),
+x AS (SELECT id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM feed_records) GROUP BY id)
+SELECT id, n_rows, n_distinct, n_updated, first_run_date, last_run_date FROM c JOIN x USING (id)"""
+
+PRIMARY_CATEGORY_CHECK_SQL = "WITH " + KEPT_RECORDS_SQL + """
+SELECT id, primary_category, len(categories)::INTEGER AS n_categories,
+       CASE WHEN primary_category = '' THEN 'missing' ELSE 'not_listed' END AS problem
+FROM kept WHERE primary_category = '' OR NOT list_contains(categories, primary_category)"""
