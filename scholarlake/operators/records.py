@@ -31,36 +31,40 @@ def invalid_records(records: DataFrame) -> DataFrame:
     return records.where(~is_valid_record())
 
 
-def _tiebreak_columns(records: DataFrame, leading: list[str]) -> list[Column]:
-    # Every remaining orderable column, so equal-looking copies resolve the same
-    # way on every run whatever the partitioning.
-    rest = [
-        F.col(f.name).desc_nulls_last()
-        for f in records.schema.fields
-        if f.name not in leading and f.name != "id"
-    ]
-    return rest
+# Content fields that decide between copies equal in updated, title and summary.
+# They enter the ordering as one 64-bit hash, so the sort compares one number
+# instead of lists, and fields outside this set (affiliations, authorships, the
+# run and chunk a copy came in) are pruned from queries that do not use them.
+TIE_FIELDS = [
+    "published",
+    "doi",
+    "primary_category",
+    "journal_ref",
+    "comment",
+    "authors",
+    "categories",
+    "version",
+    "submitter",
+]
+
+
+def _tiebreak(records: DataFrame) -> list[Column]:
+    present = [c for c in TIE_FIELDS if c in records.columns]
+    return [F.xxhash64(*[F.col(c) for c in present]).desc()] if present else []
 
 
 def newest_first(records: DataFrame) -> list[Column]:
     """Ordering that puts the record to keep first within one id."""
-    lead = [
+    return [
         parse_instant(F.col("updated")).desc_nulls_last(),
         F.col("title").desc_nulls_last(),
         F.col("summary").desc_nulls_last(),
-    ]
-    return lead + _tiebreak_columns(records, ["updated", "title", "summary"])
+    ] + _tiebreak(records)
 
 
 def latest_run_first(records: DataFrame) -> list[Column]:
     """Ordering for incremental loads: the latest run_date wins, then newest_first."""
-    lead = [
-        F.col("run_date").desc_nulls_last(),
-        parse_instant(F.col("updated")).desc_nulls_last(),
-        F.col("title").desc_nulls_last(),
-        F.col("summary").desc_nulls_last(),
-    ]
-    return lead + _tiebreak_columns(records, ["run_date", "updated", "title", "summary"])
+    return [F.col("run_date").desc_nulls_last()] + newest_first(records)
 
 
 def keep_first_per_id(records: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
