@@ -226,10 +226,9 @@ def primary_category_share(paper: DataFrame) -> DataFrame:
         .groupBy("primary_category")
         .agg(F.count(F.lit(1)).alias("n_papers"))
     )
-    total = counts.agg(F.sum("n_papers").alias("_total")).withColumn("_k", F.lit(1))
-    # ``total`` is one row, so broadcasting it is safe.
-    shared = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
-        "primary_category", "n_papers", (F.col("n_papers") / F.col("_total")).cast("double").alias("share")
+    total = counts.select(F.sum("n_papers")).scalar()
+    shared = counts.select(
+        "primary_category", "n_papers", (F.col("n_papers") / total).cast("double").alias("share")
     )
     return competition_rank_desc(shared, "n_papers").select(
         "primary_category", "n_papers", "share", "rank"

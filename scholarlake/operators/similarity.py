@@ -48,11 +48,9 @@ def signatures(kept: DataFrame) -> DataFrame:
         F.explode(F.split(F.lower(F.concat_ws(" ", "title", "summary")), WORD)).alias("term"),
     ).where(F.length("term") >= 3)
     tf = terms.groupBy("work_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    n_works = works.agg(F.count(F.lit(1)).alias("_n"))
+    n_works = works.select(F.count(F.lit(1))).scalar()
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.crossJoin(n_works).select(
-        "term", F.log((F.col("_n") + 1) / (F.col("df") + 1)).alias("idf")
-    )
+    idf = df.select("term", F.log((n_works + 1) / (F.col("df") + 1)).alias("idf"))
     weighted = tf.join(idf, "term").select(
         "work_id", "term", ((1 + F.log("tf")) * F.col("idf")).alias("w")
     )

@@ -137,10 +137,10 @@ def parquet_tables_sink(records: DataFrame, root: str) -> DataFrame:
     for name in TABLE_NAMES:
         a, b = built[name], stored[name].select(*built[name].columns)
         diff = a.exceptAll(b).limit(1).unionByName(b.exceptAll(a).limit(1))
-        n = b.agg(F.count(F.lit(1)).alias("n_rows"))
+        differing = diff.select(F.count(F.lit(1))).scalar()
         rows.append(
-            n.crossJoin(diff.agg(F.count(F.lit(1)).alias("_d"))).select(
-                F.lit(name).alias("table_name"), "n_rows", (F.col("_d") == 0).alias("same")
+            b.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(name).alias("table_name"), "n_rows", (differing == 0).alias("same")
             )
         )
     out = rows[0]

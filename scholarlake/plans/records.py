@@ -146,13 +146,9 @@ def snapshot_overlay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from scholarlake.operators.runs import snapshot_overlay
 
     records = _records(spark, data_dir).select("id", "updated", "run_date", "chunk", "title")
-    latest = records.agg(F.max("run_date").alias("_latest"))
-    # ``latest`` is one row, so broadcasting it is safe.
-    tagged = records.join(F.broadcast(latest), F.lit(True)).withColumn(
-        "_incoming", F.col("run_date") == F.col("_latest")
-    )
-    base = tagged.where(~F.col("_incoming")).drop("_incoming", "_latest")
-    incoming = tagged.where(F.col("_incoming")).drop("_incoming", "_latest")
+    latest = records.select(F.max("run_date")).scalar()
+    base = records.where(F.col("run_date") < latest)
+    incoming = records.where(F.col("run_date") == latest)
     return snapshot_overlay(base, incoming, ["id"]).select(
         "id", "updated", "run_date", "chunk", "title", "origin"
     )
