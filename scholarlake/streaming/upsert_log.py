@@ -5,6 +5,11 @@ own ``_batch=<id>`` folder (dynamic partition overwrite, so a batch replayed
 after a failure replaces its own folder and nothing else). The current table is,
 for every group key, the rows of the latest batch that wrote that group. No
 path is ever overwritten while the same plan reads it.
+
+Every ``COMPACT_EVERY`` batches the whole current table is written once as a
+snapshot (``<root>_snapshots/at=<id>``); readers start from the latest snapshot
+and add only the batches after it, so a read costs one table plus a bounded
+number of batches, not the whole history.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "_batch"
+COMPACT_EVERY = 20
 
 
 def append_version(rows: DataFrame, root: str, batch_id: int) -> None:
@@ -37,17 +43,26 @@ def read_current(
     keys: list[str],
     schema: StructType | None = None,
     before: int | None = None,
+    snapshot_before: int | None = None,
 ) -> DataFrame | None:
     """Rows of each key group's latest batch, without the batch column; None before any write.
 
     With ``before``, only batches with a smaller id count: a batch reading its
-    own previous state ignores a partial earlier attempt of itself.
+    own previous state ignores a partial earlier attempt of itself. The base
+    snapshot is the newest one taken before ``snapshot_before`` (default
+    ``before``), so a replayed compaction never reads the folder it rewrites.
     """
     if not exists(spark, root):
         return None
     df = spark.read.parquet(root)
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(int(before)))
+    snap = latest_snapshot(spark, root, before if snapshot_before is None else snapshot_before)
+    if snap is not None:
+        base = spark.read.parquet(f"{root}_snapshots/at={snap}").withColumn(
+            BATCH, F.lit(snap).cast("long")
+        )
+        df = base.unionByName(df.where(F.col(BATCH) > F.lit(snap)), allowMissingColumns=True)
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     out = df.withColumn("_r", F.rank().over(latest)).where(F.col("_r") == 1).drop("_r", BATCH)
     if schema is not None:
@@ -63,3 +78,30 @@ def current_for(
     if current is None:
         return None
     return current.join(touched.select(*keys).distinct(), keys, "left_semi")
+
+
+def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Batch id of the newest complete snapshot taken before ``before`` (None if none)."""
+    snaps = f"{root}_snapshots"
+    if not exists(spark, snaps):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snaps)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("at=") and fs.exists(done):
+            ids.append(int(name[3:]))
+    ids = [i for i in ids if before is None or i < before]
+    return max(ids) if ids else None
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], batch_id: int) -> None:
+    """Every COMPACT_EVERY batches, write the current table as a snapshot at ``batch_id``."""
+    if batch_id % COMPACT_EVERY != COMPACT_EVERY - 1:
+        return
+    current = read_current(spark, root, keys, before=batch_id + 1, snapshot_before=batch_id)
+    if current is not None:
+        current.write.mode("overwrite").parquet(f"{root}_snapshots/at={batch_id}")
