@@ -1,0 +1,51 @@
+"""Connected components of a graph held as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scholarlake.session import new_work_dir
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of its neighbourhood."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(least.select("a", F.col("least").alias("b")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node of `edges`, a table of pairs a and b.
+
+    The component is its smallest node; self-links and repeated links do no harm.
+    Alternates large-star and small-star steps, which pull every component into a
+    star around its smallest node in a number of rounds that grows with the
+    logarithm of the graph's size, whatever its diameter. Each round is written to
+    the shared checkpoint folder, so lineage stays short and no executor is needed
+    to keep it.
+    """
+    spark = edges.sparkSession
+    folder = new_work_dir(spark, "components")
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links.where("a > b").distinct().write.parquet(f"{folder}/round=0")
+    seen, turn = None, 0
+    while True:
+        links = spark.read.parquet(f"{folder}/round={turn}")
+        state = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        ).first()
+        if state == seen:
+            break
+        seen, turn = state, turn + 1
+        _small_star(_large_star(links)).distinct().write.parquet(f"{folder}/round={turn}")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct()
+    )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scholarlake.llm.text import ascii_lower, read_documents, row_key, whole_text
+from scholarlake.llm.text import ascii_lower, keep_rows, read_documents, row_key, whole_text
 from scholarlake.session import new_work_dir
 
 FIRST_DIGIT_BYTES = 40  # eight of length, then text
@@ -96,17 +96,8 @@ def exact_copies(
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without exact copies; all columns stay."""
     kept = exact_copies(docs).where("kept")
-    digest = F.sha2(ascii_lower(whole_text("text")), 256)
-    return (
-        docs.withColumn("_row_key", row_key(F.col("doc_id"), digest))
-        .join(
-            kept.select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("_row_key")),
-            "_row_key",
-            "left_semi",
-        )
-        .dropDuplicates(["_row_key"])
-        .drop("_row_key")
-    )
+    keys = kept.select(row_key(F.col("doc_id"), F.col("text_sha256")))
+    return keep_rows(docs, keys, F.sha2(ascii_lower(whole_text("text")), 256))
 
 
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

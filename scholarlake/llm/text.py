@@ -31,3 +31,13 @@ def ascii_lower(text: Column) -> Column:
 def row_key(doc_id: Column, text_digest: Column) -> Column:
     """Names a row by its id and text, so repeated and null ids stay apart."""
     return F.concat_ws(":", doc_id.cast("string"), text_digest)
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame, text_digest: Column) -> DataFrame:
+    """The rows of `docs` that `keys` names by `row_key`, one each, with all columns."""
+    return (
+        docs.withColumn("_row_key", row_key(F.col("doc_id"), text_digest))
+        .join(keys.toDF("_row_key"), "_row_key", "left_semi")
+        .dropDuplicates(["_row_key"])
+        .drop("_row_key")
+    )
