@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from scholarlake.llm.words import by_bytes
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"  # how the vocabulary writes a space
 CHUNKS = re.compile(" *[^ ]+| +")  # no piece has a space after another character
-BYTE_SCORE = -25.0  # below every piece
+BYTES_SCORE = -100.0  # of a character written as bytes, below every piece
 REMEMBERED_CHUNKS = 500_000
 LONGEST_REMEMBERED = 64
 
@@ -47,25 +48,17 @@ class Encoder(dict):
 
     def segment(self, chunk: str) -> list[int]:
         """The ids of the segmentation with the best total score."""
-        best, choice, reached = [0.0], [(0, 0)], 0
-
-        def reach(end: int) -> None:
-            for at in range(len(best), end + 1):  # until a piece does better
-                best.append(best[-1] + BYTE_SCORE * len(chunk[at - 1].encode()))
-                choice.append((1, -1))
-
+        best, choice = [0.0], [(0, -1)]  # by number of characters
         for last, (length, piece, score) in self.automaton.iter(chunk):
-            end = last + 1
-            if end > reached:
-                reach(end)
-                reached = end
-            score += best[end - length]
-            if score > best[end]:
-                best[end], choice[end] = score, (length, piece)
-        reach(len(chunk))
+            while len(best) < last + 2:  # a character on its own, until a piece does better
+                best.append(best[-1] + BYTES_SCORE)
+                choice.append((1, -1))
+            score += best[last + 1 - length]
+            if score > best[-1]:
+                best[-1], choice[-1] = score, (length, piece)
         ids, at = [], len(chunk)
         while at:
-            length, piece = choice[at]
+            length, piece = choice[at] if at < len(choice) else (1, -1)
             at -= length
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(chunk[at].encode())]
         return ids[::-1]
@@ -88,25 +81,26 @@ class Vocabulary:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.texts, self.pieces, self.byte_ids = [], [], [0] * 256
+        texts, self.pieces, self.byte_ids = [], [], [0] * 256
         for piece in range(model.get_piece_size()):
             name = model.id_to_piece(piece)
             if model.is_byte(piece):
                 value = int(name[1:-1], 16)
                 self.byte_ids[value] = piece
-                self.texts.append(bytes([value]))
+                texts.append(bytes([value]))
             elif model.is_control(piece) or model.is_unknown(piece):
-                self.texts.append(b"")
+                texts.append(b"")
             else:
                 text = name.replace(WORD_START, " ")
-                self.texts.append(text.encode())
+                texts.append(text.encode())
                 self.pieces.append((text, piece, -math.log1p(-model.get_score(piece))))
+        self.texts = np.array(texts, object)
 
     def encoder(self) -> Encoder:
         return Encoder(self.pieces, self.byte_ids)
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join([self.texts[i] for i in ids]).decode(errors="replace")
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(self.texts[ids].tolist()).decode(errors="replace")
         return text.removeprefix(" ")
 
 
@@ -131,8 +125,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [vocabulary.decode(ids or ()) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            ids = batch.column(1).flatten().to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy())
+            texts = pa.array(map(vocabulary.decode, np.split(ids, ends)[:-1]), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
 

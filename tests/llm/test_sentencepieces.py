@@ -12,7 +12,7 @@ ENCODER = VOCABULARY.encoder()
 
 
 def ids_of(text):
-    return np.frombuffer(ENCODER.encode(text), np.int32).tolist()
+    return np.frombuffer(ENCODER.encode(text), np.int32)
 
 
 @settings(deadline=None, max_examples=500)
@@ -32,9 +32,10 @@ def test_no_segmentation_scores_better(text):
         for at, cut in enumerate([*cuts, True], 1):
             if cut:
                 part, start = full[start:at], at
-                total += scores.get(part, sp.BYTE_SCORE * len(part.encode()) if len(part) == 1 else float("-inf"))
+                total += scores.get(part, sp.BYTES_SCORE if len(part) == 1 else float("-inf"))
         best = max(best, total)
-    assert sum(by_id.get(i, sp.BYTE_SCORE) for i in ids_of(text)) == pytest.approx(best)
+    found = sum(by_id.get(i, 0) for i in ids_of(text).tolist()) + sp.BYTES_SCORE * text.count("▁")
+    assert found == pytest.approx(best)
 
 
 def test_documents(documents):
