@@ -11,14 +11,16 @@ import pyarrow.compute as pc
 BATCH_BYTES = 32 << 20
 
 
-def by_bytes(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the strings of one column take about `BATCH_BYTES`, one row at least."""
+def by_bytes(
+    batches: Iterator[pa.RecordBatch], column: int, size: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the strings of one column take at most `size` bytes, or one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = int(ends[start - 1]) if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
