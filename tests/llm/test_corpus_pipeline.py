@@ -9,7 +9,7 @@ def test_stages_leave_clean_documents(spark, documents, tmp_path):
     def text(n):  # invented words, made up for the test
         return " ".join("".join(rng.choices(["ba", "lo", "mi", "ter", "su"], k=3)) for _ in range(n))
 
-    rows = [(i, text(120), "aa") for i in range(40)]
+    rows = [(i, text(3000 if i == 1 else 120), "aa") for i in range(40)]
     passage = text(60)
     copied = [(100, rows[0][1].upper(), "aa"), (101, rows[1][1] + " more", "aa"), (102, "12 34 ...", "aa"), (103, None, "aa")]
     shared = [(110, text(80) + " " + passage, "aa"), (111, text(80) + " " + passage, "aa")]
