@@ -38,7 +38,7 @@ CROWDED = 2000  # different runs of one anchor that still go to one share
 NO_ID = np.iinfo(np.int64).max
 CONTESTED, DEALT_AGAIN = 1, 2
 
-ANNOUNCED = {"anchor": np.uint64, "hash": np.uint64, "owner": np.int64}
+ANNOUNCED = {"anchor": np.uint32, "hash": np.uint64, "owner": np.int64}
 ANSWERED = {"hash": np.uint64, "owner": np.int64, "state": np.int8}
 STRINGS = {"hash": np.uint64, "owner": np.int64, "length": np.int32}
 COVERED = {"hash": np.uint64, "begin": np.int32, "end": np.int32}
@@ -48,6 +48,16 @@ def _schema(key: str, columns: dict, *more: str) -> str:
     return ", ".join([f"{key} long", *more, *(f"{c} binary" for c in columns)])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second bytes and so on, which compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def _deal(key: str, keys: np.ndarray, columns: dict[str, np.ndarray], **fixed: int) -> pa.Table:
     """One row for each different key, with its share of each column as packed numbers."""
     order = np.argsort(keys, kind="stable")
@@ -56,7 +66,7 @@ def _deal(key: str, keys: np.ndarray, columns: dict[str, np.ndarray], **fixed: i
     out |= {name: pa.array(np.full(len(found), value)) for name, value in fixed.items()}
     for name, values in columns.items():
         parts = np.split(values[order], first[1:]) if len(found) else []
-        out[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+        out[name] = pa.array(map(_packed, parts), pa.binary())
     return pa.table(out)
 
 
@@ -64,9 +74,9 @@ def _gather(table: pa.Table, columns: dict[str, type]) -> tuple[dict[str, np.nda
     """The packed numbers of all rows, end to end, and the row of each."""
     out, rows = {}, np.zeros(0, int)
     for name, kind in columns.items():
-        parts = table[name].drop_null().to_pylist()
-        out[name] = np.frombuffer(b"".join(parts), kind)
-        rows = np.repeat(np.arange(len(parts)), [len(p) // np.dtype(kind).itemsize for p in parts])
+        parts = [_unpacked(part, kind) for part in table[name].drop_null().to_pylist()]
+        out[name] = np.concatenate([np.zeros(0, kind), *parts])
+        rows = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
     return out, rows
 
 
@@ -221,7 +231,9 @@ def remove_repeats(
         for batch in batches:
             for number, packed in zip(batch["block"].to_pylist(), batch["rows"]):
                 found = Block(packed.as_py()).different_runs()
-                yield from _deal("share", found["anchor"] % np.uint64(shares), found, block=number).to_batches()
+                share = found["anchor"] % np.uint64(shares)
+                found["anchor"] = (found["anchor"] >> np.uint64(32)).astype(np.uint32)  # enough in one share
+                yield from _deal("share", share, found, block=number).to_batches()
 
     def smallest_holders(announced: pa.Table) -> pa.Table:
         return _smallest_holders(announced, crowded)

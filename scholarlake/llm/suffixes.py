@@ -92,16 +92,25 @@ class StringHashes:
         return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(U))
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """The rank of each number among the different numbers."""
+    order = np.argsort(values)
+    values = values[order]
+    ranks = np.empty(len(order), np.uint32)
+    ranks[order] = np.cumsum(np.concatenate(([False], values[1:] != values[:-1])), dtype=np.uint32)
+    return ranks
+
+
 def suffix_array(data: np.ndarray, positions: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """`positions` ordered by the `depth` bytes there, and the length that each has in common
     with the one before it. `data` ends in `2 * depth` spare bytes."""
     words = np.zeros(len(data) - 8, U)
     for at in range(8):
         words = words << U(8) | data[at : at + len(words)]
-    levels, width = [np.unique(words, return_inverse=True)[1]], 8
+    levels, width = [_ranks(words)], 8
     while width < depth:
         both = levels[-1][:-width].astype(U) << U(32) | levels[-1][width:].astype(U)
-        levels.append(np.unique(both, return_inverse=True)[1])
+        levels.append(_ranks(both))
         width *= 2
     order = positions[np.argsort(levels[-1][positions], kind="stable")]
     common = np.zeros(len(order), int)
