@@ -35,3 +35,14 @@ def fold_name(col: Column) -> Column:
     Unicode normal forms need the Python helper in ``functions.unicode``.
     """
     return F.lower(F.regexp_replace(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one JSON value, else null.
+
+    The parser stops after the first value. Text after it can't also be right both inside
+    a list and inside an object, so such text is found out by these two.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))

@@ -3,20 +3,21 @@
 Stage events are rows ``(stage, ts, is_error, duration_s, payload)``. Stage
 names are compared after trimming and lower-casing; days are UTC dates. The
 payload is JSON text whose ``jobRunState`` field holds the run state; it is read
-through ``try_parse_json``, which accepts only a complete, valid document, so a
+through ``strict_json``, which accepts only a complete, valid document, so a
 truncated payload never yields a state.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarlake.functions.text import strict_json
 from scholarlake.functions.time import utc_date
 from scholarlake.operators.ranking import global_positions
 
 # Relative rank error of percentile_approx is 1 / accuracy: 1e-4 here, far
 # inside the 1% the latency report needs, at a few hundred KiB per group.
 QUANTILE_ACCURACY = 10_000
-LATENESS = "10 minutes"
+POSITIONS_PER_BLOCK = 100_000
 
 
 def stage_name(stage: Column) -> Column:
@@ -25,7 +26,7 @@ def stage_name(stage: Column) -> Column:
 
 def run_state(payload: Column) -> Column:
     """The jobRunState of a payload that is one valid JSON object, else null."""
-    return F.try_variant_get(F.try_parse_json(payload), "$.jobRunState", "string")
+    return F.try_variant_get(strict_json(payload), "$.jobRunState", "string")
 
 
 def stage_health(events: DataFrame) -> DataFrame:
@@ -77,23 +78,19 @@ def late_event_report(events: DataFrame, order: list[str], lateness_s: int = 600
     """Events older than the newest earlier event by more than ``lateness_s`` seconds.
 
     ``order`` gives arrival order (a total order). Positions come from a
-    distributed global ordering; the running maximum is taken per range
-    partition and seeded with the maximum of all earlier partitions, a table of
-    one row per partition.
+    distributed global ordering. The running maximum is taken in blocks of
+    ``POSITIONS_PER_BLOCK`` positions and seeded with the maximum of all earlier
+    blocks, a table of one row per block.
     """
     positioned = global_positions(events, order, "arrival_pos")
-    ranged = positioned.repartitionByRange("arrival_pos").withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = positioned.withColumn("_pid", F.floor(F.col("arrival_pos") / POSITIONS_PER_BLOCK))
     part_max = ranged.groupBy("_pid").agg(F.max("ts").alias("_pmax"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     seeds = part_max.select("_pid", F.max("_pmax").over(earlier).alias("_seed"))
     inside = Window.partitionBy("_pid").orderBy("arrival_pos").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    with_max = ranged.withColumn("_local", F.max("ts").over(inside)).join(
-        F.broadcast(seeds), "_pid"
-    )
+    with_max = ranged.withColumn("_local", F.max("ts").over(inside)).join(seeds, "_pid")
     max_seen = F.greatest(F.col("_local"), F.col("_seed"))
     out = with_max.select("arrival_pos", "stage", "ts", max_seen.alias("max_seen"))
     lag = (F.unix_micros("max_seen") - F.unix_micros("ts")) / F.lit(1e6)

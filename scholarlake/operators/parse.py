@@ -87,8 +87,8 @@ def parse_documents(
             for row, value in enumerate(raw):
                 if value is not None and is_text:
                     value = value.encode("utf-8")
-                ok, reason, entries = parse_feed(value)
-                outcome = [None, ok, reason, len(entries)] + [None] * len(fields)
+                reason, count, entries = parse_feed(value)
+                outcome = [None, reason is None, reason, count] + [None] * len(fields)
                 for i in range(len(keys)):
                     cols[i].append(key_values[i][row])
                 for j, v in enumerate(outcome):

@@ -1,6 +1,6 @@
 """Data-quality checks and reports over raw lines and parsed records.
 
-Raw JSON lines are read through Spark's VARIANT type: ``try_parse_json`` accepts
+Raw JSON lines are read through Spark's VARIANT type: ``strict_json`` accepts
 exactly one JSON value per line, and ``schema_of_variant`` reports each field's
 real JSON type, so a number is never mistaken for a string.
 """
@@ -8,6 +8,7 @@ real JSON type, so a number is never mistaken for a string.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.functions.text import strict_json
 from scholarlake.functions.time import parse_instant
 from scholarlake.functions.unicode import folded_name
 from scholarlake.operators.records import is_valid_record
@@ -41,7 +42,7 @@ def _json_type(v: Column, name: str) -> Column:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Adds ``_v``: the line as a VARIANT when it is one JSON object, else null."""
-    v = F.try_parse_json(F.col("line"))
+    v = strict_json(F.col("line"))
     return lines.withColumn(
         "_v", F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
     )
@@ -103,6 +104,12 @@ def schema_validate(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The raw lines that break the schema, with their violations, for reprocessing."""
+    found = parsed_lines(lines).withColumn("violations", violations(F.col("_v"))).drop("_v")
+    return found.where(F.size("violations") > 0)
+
+
 def duplicate_id_report(records: DataFrame) -> DataFrame:
     """Ids harvested more than once: copies, distinct copies, distinct updated values, run span."""
     cols = records.columns

@@ -6,7 +6,8 @@ Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.operators import events, quality, runs
-from scholarlake.sources.tables import read_in_arrival_order, read_table
+from scholarlake.session import new_work_dir
+from scholarlake.sources.tables import read_in_arrival_order, read_table, store
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,10 @@ def jsonl_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.schema_validate(read_table(spark, data_dir, "record_lines"))
+    """Checks every line; rejected lines are stored with their violations."""
+    lines = read_table(spark, data_dir, "record_lines")
+    store(quality.rejected_lines(lines), f"{new_work_dir(spark, 'schema_validate')}/rejected")
+    return quality.schema_validate(lines)
 
 
 # SQL over the raw tables (DuckDB dialect) stating what the jobs above return;

@@ -12,7 +12,8 @@ from scholarlake.operators import runs
 from scholarlake.operators.parse import document_outcomes, entry_rows, parse_documents
 from scholarlake.session import new_work_dir
 from scholarlake.sources import runs_io
-from scholarlake.sources.tables import read_table
+from scholarlake.sources.jsonl import write_records_jsonl
+from scholarlake.sources.tables import read_table, store
 
 PAGE_RECORD_COLUMNS = [
     "run_id",
@@ -92,8 +93,13 @@ def _page_manifests(pages: DataFrame) -> DataFrame:
 
 
 def snapshot_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return runs.snapshot_promote(pages, _page_manifests(pages))
+    """Store the manifests, then publish the pages of the runs that they call successful."""
+    pages, root = _pages(spark, data_dir), new_work_dir(spark, "snapshot_promote")
+    runs_io.write_manifests(_page_manifests(pages), f"{root}/manifests")
+    trusted = runs_io.read_manifests(spark, f"{root}/manifests").where("successful")
+    runs_io.publish_snapshot(runs.snapshot_promote(pages, trusted), f"{root}/latest")
+    latest = spark.read.parquet(f"{root}/latest")
+    return latest.select(F.col("run_date").cast("date"), "start_index", "run_id", "body")
 
 
 def snapshot_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +123,22 @@ def published_page_records(pages: DataFrame) -> DataFrame:
     return parse_documents(published, "body", ["run_id", "start_index", "run_date"])
 
 
-def parse_feed_pages(pages: DataFrame) -> DataFrame:
-    parsed = published_page_records(pages)
-    return entry_rows(parsed, ["run_id", "start_index", "run_date"]).select(*PAGE_RECORD_COLUMNS)
-
+def parse_feed_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Parse the published pages once and store the results under ``root``; returns the records.
 
-def parse_feed_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_feed_pages(_pages(spark, data_dir))
+    ``records`` holds JSON Lines per date and page, ``quarantine`` unreadable pages with
+    the reason.
+    """
+    keys = ["run_id", "start_index", "run_date"]
+    parsed = store(published_page_records(pages), f"{root}/parsed")
+    document_outcomes(parsed, keys).where("not ok").write.mode("overwrite").parquet(f"{root}/quarantine")
+    records = entry_rows(parsed, keys).select(*PAGE_RECORD_COLUMNS)
+    write_records_jsonl(records, f"{root}/records", "start_index")
+    return records
 
 
-def page_quarantine(pages: DataFrame) -> DataFrame:
-    """Published page bodies that could not be parsed, with the reason."""
-    parsed = parse_documents(
-        runs.snapshot_promote(pages, _page_manifests(pages)), "body", ["run_id", "start_index"], []
-    )
-    return document_outcomes(parsed, ["run_id", "start_index"]).where(~F.col("ok"))
+def parse_feed_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_feed_pages(_pages(spark, data_dir), new_work_dir(spark, "parse_feed_pages"))
 
 
 def run_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from scholarlake.operators.records import is_valid_record
 from scholarlake.session import new_work_dir
 from scholarlake.sources.files import file_batch_limit, xml_file_scan, xml_files
 from scholarlake.sources.jsonl import read_records_jsonl, write_records_jsonl
-from scholarlake.sources.tables import read_table
+from scholarlake.sources.tables import read_table, store
 
 PARSED_COLUMNS = [
     "path",
@@ -50,12 +50,31 @@ def parsed_records(files: DataFrame) -> DataFrame:
 
 
 def parse_staged_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_records(read_table(spark, data_dir, "staged_files"))
+    return convert_staged(read_table(spark, data_dir, "staged_files"), new_work_dir(spark, "parse_staged"))
+
+
+def convert_staged(files: DataFrame, root: str) -> DataFrame:
+    """Parse staged files once and store the results under ``root``; returns the records.
+
+    ``records`` holds one JSON Lines output per readable file, ``quarantine`` the others
+    with the reason, and ``summary`` the files found, converted and failed per date.
+    """
+    parsed = store(parse_staged(files), f"{root}/parsed")
+    outcomes = document_outcomes(parsed, ["path", "run_date"])
+    outcomes.where("not ok").write.mode("overwrite").parquet(f"{root}/quarantine")
+    batch_summary(outcomes).write.mode("overwrite").parquet(f"{root}/summary")
+    records = entry_rows(parsed, ["path", "run_date"]).select(*PARSED_COLUMNS)
+    write_records_jsonl(records, f"{root}/records")
+    return records
 
 
 def parse_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every file; those set aside are also stored for reprocessing."""
+    root = new_work_dir(spark, "parse_quarantine")
     parsed = parse_staged(read_table(spark, data_dir, "staged_files"), fields=[])
-    return document_outcomes(parsed, ["path"]).select("path", "ok", "reason")
+    outcomes = store(document_outcomes(parsed, ["path"]).select("path", "ok", "reason"), f"{root}/outcomes")
+    outcomes.where("not ok").write.parquet(f"{root}/quarantine")
+    return outcomes
 
 
 def file_entry_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +92,15 @@ def file_entry_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_batch_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_staged(read_table(spark, data_dir, "staged_files"), fields=[])
-    return (
-        document_outcomes(parsed, ["path", "run_date"])
-        .groupBy("run_date")
-        .agg(
-            F.count(F.lit(1)).alias("found"),
-            F.count_if("ok").alias("success"),
-            F.count_if(~F.col("ok")).alias("fail"),
-        )
+    return batch_summary(document_outcomes(parsed, ["path", "run_date"]))
+
+
+def batch_summary(outcomes: DataFrame) -> DataFrame:
+    """Files found, converted and failed per run_date."""
+    return outcomes.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count_if("ok").alias("success"),
+        F.count_if(~F.col("ok")).alias("fail"),
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scholarlake.operators import analytics, quality, tables
 from scholarlake.operators.records import kept_records, paper_dedup, valid_records
-from scholarlake.sources.tables import read_table
+from scholarlake.session import new_work_dir
+from scholarlake.sources.tables import read_table, store
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,14 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_records(_records(spark, data_dir))
 
 
+def stored_bridge(bridge: DataFrame, parent: DataFrame, key: str, folder: str) -> DataFrame:
+    """Store a bridge table; fails if one of its keys is missing in the parent table."""
+    stored = store(bridge, folder)
+    if not stored.join(parent.select(key), key, "left_anti").isEmpty():
+        raise ValueError(f"{key} values without a row in the parent table")
+    return stored
+
+
 def paper_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return paper_dedup(_records(spark, data_dir))
 
@@ -29,7 +38,7 @@ def paper_project_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.paper_table(_kept(spark, data_dir))
+    return store(tables.paper_table(_kept(spark, data_dir)), new_work_dir(spark, "paper_table"))
 
 
 def contributor_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +46,11 @@ def contributor_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contributor_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.contributor_table(_records(spark, data_dir))
+    return store(tables.contributor_table(_records(spark, data_dir)), new_work_dir(spark, "contributor_table"))
 
 
 def category_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.category_dim(_records(spark, data_dir))
+    return store(tables.category_dim(_records(spark, data_dir)), new_work_dir(spark, "category_dim"))
 
 
 def author_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +62,17 @@ def contributor_role_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_contributor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.paper_contributor(_kept(spark, data_dir))
+    bridge, parent = tables.paper_contributor(_kept(spark, data_dir)), tables.contributor_dim(_records(spark, data_dir))
+    return stored_bridge(bridge, parent, "contributor_id", new_work_dir(spark, "paper_contributor"))
 
 
 def paper_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.paper_category(_kept(spark, data_dir))
+    bridge, parent = tables.paper_category(_kept(spark, data_dir)), tables.category_dim(_records(spark, data_dir))
+    return stored_bridge(bridge, parent, "category_id", new_work_dir(spark, "paper_category"))
 
 
 def paper_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.paper_submission(_kept(spark, data_dir))
+    return store(tables.paper_submission(_kept(spark, data_dir)), new_work_dir(spark, "paper_submission"))
 
 
 def version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,9 @@ def read_in_arrival_order(spark: SparkSession, data_dir: str, name: str) -> Data
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
+
+
+def store(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` as Parquet, replacing an earlier write, and read it back."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -7,9 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from scholarlake.functions.atom import parse_feed
+from scholarlake.functions import atom
 from scholarlake.operators.parse import document_outcomes, entry_rows, parse_documents
 
+
+def parse_feed(data):
+    reason, count, entries = atom.parse_feed(data)
+    entries = list(entries)
+    assert count == len(entries)
+    return reason is None, reason, entries
+
+
 GOLDEN = """<feed xmlns="http://www.w3.org/2005/Atom" xmlns:ext="http://example.org/schemas/atom-ext">
   <title>Feed title, ignored</title>
   <entry>
@@ -102,6 +110,17 @@ def test_empty_feed_parses_with_no_entries():
     assert ok and reason is None and entries == []
 
 
+def test_entries_are_handed_out_one_after_the_other():
+    entry = "<entry><id>%d</id><title>a<b>c</b>d</title><title>e</title></entry>"
+    feed = "<feed xmlns='http://www.w3.org/2005/Atom'>" + "".join(entry % i for i in range(20_000)) + "</feed>"
+    reader = atom._Reader()
+    most = 0
+    for at, found in enumerate(reader.read(feed)):
+        assert (found["id"], found["title"]) == (str(at), "a")
+        most = max(most, len(reader.done))
+    assert at == 19_999 and most < 2000
+
+
 def test_parse_documents_flat_rows(spark):
     schema = StructType([StructField("path", StringType()), StructField("content", BinaryType())])
     docs = spark.createDataFrame(
