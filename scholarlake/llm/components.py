@@ -8,18 +8,32 @@ from pyspark.sql import functions as F
 from scholarlake.session import new_work_dir
 
 
+SALTS = 64  # tasks that may share the links of one node
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """`links` with the smallest b of each a as `least`.
+
+    The links of a node are spread over up to `SALTS` keys, and its smallest neighbour
+    goes to just those keys, so a node that most links share never fills one task.
+    """
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)))
+    parts = salted.groupBy("a", "salt").agg(F.min("b").alias("least"))
+    least = parts.groupBy("a").agg(F.min("least").alias("least"), F.collect_list("salt").alias("salts"))
+    return salted.join(least.select("a", "least", F.explode("salts").alias("salt")), ["a", "salt"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbourhood."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of these."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(least.select("a", F.col("least").alias("b")))
+    near = _with_least(edges)
+    moved = near.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(near.select("a", F.col("least").alias("b")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
