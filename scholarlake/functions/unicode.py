@@ -1,7 +1,7 @@
-"""Unicode folding of names, run as an Arrow-batched pandas UDF.
+"""Unicode normalization of names and texts, run as Arrow-batched pandas UDFs.
 
 Spark has no Unicode normalization function, so this is the one place a Python
-helper touches names. It is applied to distinct names only, never to raw rows.
+helper touches them. Names are folded once per distinct name, never per raw row.
 """
 
 import sys
@@ -25,4 +25,10 @@ def folded_name(names: pd.Series) -> pd.Series:
     return names.map(fold_text)
 
 
+@pandas_udf(StringType())
+def lowered_text(texts: pd.Series) -> pd.Series:
+    """NFC and then lower case; white space stays."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t).lower(), na_action="ignore")
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,8 @@ REQUIRED_SCALARS = [
 REQUIRED_LISTS = ["authors", "affiliations", "categories"]
 OPTIONAL_SCALARS = ["version", "submitter"]
 
+REPAIRED_FIELDS = [*REQUIRED_SCALARS, *OPTIONAL_SCALARS, *REQUIRED_LISTS, "authorships"]
+_AUTHORSHIPS = "array<struct<name string, affiliation string>>"
 _LIST_TYPES = ["ARRAY<STRING>", "ARRAY<VOID>"]
 
 
@@ -48,6 +50,19 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_absent(v: Column, name: str) -> Column:
+    return F.coalesce(_json_type(v, name), F.lit("VOID")) == "VOID"
+
+
+def _is_term_object(v: Column) -> Column:
+    """True when categories is an object with a text as its term."""
+    return F.coalesce(
+        _json_type(v, "categories").startswith("OBJECT")
+        & (F.schema_of_variant(F.try_variant_get(v, "$.categories.term", "variant")) == "STRING"),
+        F.lit(False),
+    )
+
+
 def _wrong_type(v: Column, name: str) -> Column:
     t = _json_type(v, name)
     allowed = _LIST_TYPES if name in REQUIRED_LISTS else ["STRING"]
@@ -110,6 +125,59 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return found.where(F.size("violations") > 0)
 
 
+def _is_text(v: Column, name: str) -> Column:
+    return F.coalesce(_json_type(v, name) == "STRING", F.lit(False))
+
+
+def _repaired_fields(v: Column) -> list[Column]:
+    """The record's fields after repair; null where the type is wrong beyond repair."""
+    fields = []
+    for name in REQUIRED_SCALARS + OPTIONAL_SCALARS:
+        text = F.when(_is_text(v, name), F.try_variant_get(v, f"$.{name}", "string"))
+        if name in REQUIRED_SCALARS:
+            text = F.when(_is_absent(v, name), F.lit("")).otherwise(text)
+        fields.append(text.alias(name))
+    none = F.array().cast("array<string>")
+    for name in REQUIRED_LISTS:
+        whole = F.when(
+            _json_type(v, name).isin(_LIST_TYPES), F.try_variant_get(v, f"$.{name}", "array<string>")
+        )
+        if name == "categories":
+            term = F.try_variant_get(v, "$.categories.term", "string")
+            mended = F.when(_is_term_object(v), F.filter(F.array(term), lambda x: x != ""))
+        else:
+            parts = F.split(F.try_variant_get(v, f"$.{name}", "string"), "; ")
+            mended = F.when(_is_text(v, name), F.filter(parts, lambda x: x != ""))
+        fields.append(F.when(_is_absent(v, name), none).otherwise(F.coalesce(whole, mended)).alias(name))
+    pairs = F.try_variant_get(v, "$.authorships", _AUTHORSHIPS)
+    fields.append(F.coalesce(pairs, F.array().cast(_AUTHORSHIPS)).alias("authorships"))
+    return [F.when(v.isNotNull(), f).alias(n) for f, n in zip(fields, REPAIRED_FIELDS)]
+
+
+def repaired_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line with its record after repair.
+
+    Adds ``rejected`` (the line broke the schema as it came), ``violations`` (the codes
+    that remain, [] if none) and the record's fields. Repairs are those whose meaning is
+    certain: an absent or null required field becomes '' or []; authors or affiliations
+    joined into one text are split at '; '; categories given as an object become the list
+    of its term. Accepted lines pass unchanged, so repairing twice changes nothing.
+    """
+    v = F.col("_v")
+    mended = [F.lit(f"missing:{name}") for name in REQUIRED_SCALARS + REQUIRED_LISTS]
+    mended += [F.when(_is_text(v, name), F.lit(f"type:{name}")) for name in ("authors", "affiliations")]
+    mended.append(F.when(_is_term_object(v), F.lit("type:categories")))
+    left = F.array_except("_found", F.array_compact(F.array(*mended)))
+    # A missing id is repaired to an empty one, which is a violation of its own.
+    no_id = F.when(F.array_contains("_found", "missing:id"), F.array(F.lit("empty_id")))
+    left = F.array_sort(F.concat(left, F.coalesce(no_id, F.array().cast("array<string>"))))
+    return (
+        parsed_lines(lines)
+        .withColumn("_found", violations(v))
+        .select(*lines.columns, (F.size("_found") > 0).alias("rejected"), left.alias("violations"), *_repaired_fields(v))
+    )
+
+
 def duplicate_id_report(records: DataFrame) -> DataFrame:
     """Ids harvested more than once: copies, distinct copies, distinct updated values, run span."""
     cols = records.columns

@@ -67,8 +67,10 @@ def latest_run_first(records: DataFrame) -> list[Column]:
     return [F.col("run_date").desc_nulls_last()] + newest_first(records)
 
 
-def keep_first_per_id(records: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
-    """One row per id: the first under ``order``.
+def keep_first_per_id(
+    records: DataFrame, order: list[Column], id_col: str | list[str] = "id"
+) -> DataFrame:
+    """One row per id (or per combination of several columns): the first under ``order``.
 
     ``row_number() == 1`` lets Spark insert a partial WindowGroupLimit before the
     shuffle, so each map task sends at most one row per id, which also bounds

@@ -4,8 +4,10 @@ Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarlake.operators import events, quality, runs
+from scholarlake.plans.normalize import write_normalized
 from scholarlake.session import new_work_dir
 from scholarlake.sources.tables import read_in_arrival_order, read_table, store
 
@@ -47,6 +49,28 @@ def schema_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_validate(lines)
 
 
+def reprocess_rejected(lines: DataFrame, root: str) -> DataFrame:
+    """Repair rejected lines and load them with the accepted ones; returns the rejected lines.
+
+    ``root/tables`` gets the six tables and ``root/quarantine`` the lines still in
+    violation. The tables keep one record per id and are replaced as a whole, so a rerun
+    loads nothing twice.
+    """
+    checked = store(quality.repaired_lines(lines), f"{root}/checked")
+    write_normalized(checked.where("size(violations) = 0"), f"{root}/tables")
+    kept = ["path", "run_date", "line_no", "line", "violations"]
+    store(checked.where("size(violations) > 0").select(*kept), f"{root}/quarantine")
+    repaired = (F.size("violations") == 0).alias("repaired")
+    return checked.where("rejected").select(
+        "path", "line_no", repaired, "violations", "id", "authors", "categories"
+    )
+
+
+def reprocess_rejected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "record_lines")
+    return reprocess_rejected(lines, new_work_dir(spark, "reprocess_rejected"))
+
+
 # SQL over the raw tables (DuckDB dialect) stating what the jobs above return;
 # the tests run each one and compare it with the job's result.
 

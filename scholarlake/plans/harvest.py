@@ -112,9 +112,26 @@ def stale_chunk_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.stale_chunk_report(pages, _page_manifests(pages))
 
 
+def resume_harvest(pages: DataFrame, root: str) -> DataFrame:
+    """Store the merged pages of every resumed run, their manifests and what they publish.
+
+    ``root`` gets ``merged``, ``manifests`` (one row per merged run) and ``published`` (the
+    pages of complete runs, written after the manifests). Returns the merged pages.
+    """
+    merged = store(runs.harvest_resume(pages, _page_manifests(pages)), f"{root}/merged")
+    manifests = merged.groupBy("run_id", "run_date", "complete").agg(
+        F.count(F.lit(1)).alias("successful_chunks"),
+        F.min(F.when(F.col("source_run_id") == F.col("run_id"), F.col("start_index"))).alias("resumed_from"),
+    )
+    status = F.when(F.col("complete"), "SUCCESS").otherwise("FAILED").alias("status")
+    stored = store(manifests.select("*", status), f"{root}/manifests")
+    complete = stored.where("status = 'SUCCESS'").select("run_id")
+    store(merged.join(complete, "run_id", "left_semi"), f"{root}/published")
+    return merged
+
+
 def harvest_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return runs.harvest_resume(pages, _page_manifests(pages))
+    return resume_harvest(_pages(spark, data_dir), new_work_dir(spark, "harvest_resume"))
 
 
 def published_page_records(pages: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.operators import analytics, quality, tables
+from scholarlake.operators.history import paper_history
 from scholarlake.operators.records import kept_records, paper_dedup, valid_records
+from scholarlake.operators.search import write_search_index
 from scholarlake.session import new_work_dir
 from scholarlake.sources.tables import read_table, store
 
@@ -33,6 +35,15 @@ def paper_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return paper_dedup(_records(spark, data_dir))
 
 
+def paper_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paper_history(_records(spark, data_dir))
+
+
+def search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    papers = tables.paper_table(_kept(spark, data_dir))
+    return write_search_index(papers, new_work_dir(spark, "search_index"))
+
+
 def paper_project_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.paper_project(_kept(spark, data_dir))
 
@@ -222,6 +233,42 @@ SELECT id AS paper_id, title, summary AS abstract, pub_ts AS journal_publication
        nullif(doi, '') AS doi, nullif(primary_category, '') AS primary_category
 FROM kept"""
 
+# A day's state of each id, and the periods in which states differ from the one before.
+PAPER_HISTORY_SQL = "WITH " + VALID_RECORDS_SQL + """,
+daily AS (
+  SELECT id AS paper_id, run_date AS valid_from,
+    {'abstract': summary, 'comment': nullif(comment, ''), 'doi': nullif(doi, ''),
+     'journal_publication_date': pub_ts, 'journal_ref': nullif(journal_ref, ''),
+     'primary_category': nullif(primary_category, ''), 'title': title, 'updated_date': upd_ts} AS state
+  FROM valid
+  QUALIFY row_number() OVER (PARTITION BY id, run_date
+    ORDER BY upd_ts DESC NULLS LAST, title DESC, summary DESC) = 1
+),
+steps AS (SELECT *, lag(state) OVER (PARTITION BY paper_id ORDER BY valid_from) AS before FROM daily),
+periods AS (SELECT * FROM steps WHERE before IS NULL OR state IS DISTINCT FROM before)
+SELECT paper_id, valid_from, lead(valid_from) OVER (PARTITION BY paper_id ORDER BY valid_from) AS valid_to,
+  unnest(state),
+  CASE WHEN before IS NULL THEN []::VARCHAR[] ELSE list_filter([
+    CASE WHEN state.abstract IS DISTINCT FROM before.abstract THEN 'abstract' END,
+    CASE WHEN state.comment IS DISTINCT FROM before.comment THEN 'comment' END,
+    CASE WHEN state.doi IS DISTINCT FROM before.doi THEN 'doi' END,
+    CASE WHEN state.journal_publication_date IS DISTINCT FROM before.journal_publication_date
+         THEN 'journal_publication_date' END,
+    CASE WHEN state.journal_ref IS DISTINCT FROM before.journal_ref THEN 'journal_ref' END,
+    CASE WHEN state.primary_category IS DISTINCT FROM before.primary_category THEN 'primary_category' END,
+    CASE WHEN state.title IS DISTINCT FROM before.title THEN 'title' END,
+    CASE WHEN state.updated_date IS DISTINCT FROM before.updated_date THEN 'updated_date' END
+  ], lambda x: x IS NOT NULL) END AS changed
+FROM periods"""
+
+SEARCH_INDEX_SQL = "WITH " + KEPT_RECORDS_SQL + """,
+texts AS (SELECT id, true AS in_title, title AS text FROM kept UNION ALL SELECT id, false, summary FROM kept),
+words AS (SELECT id, in_title,
+  unnest(regexp_extract_all(lower(nfc_normalize(text)), '[\\p{L}\\p{M}\\p{N}]+')) AS term FROM texts)
+SELECT term, id AS paper_id, count(*) FILTER (WHERE in_title) AS title_count,
+  count(*) FILTER (WHERE NOT in_title) AS abstract_count, count(*) OVER (PARTITION BY term) AS n_papers
+FROM words GROUP BY term, id"""
+
 PAPER_PROJECT_SQL = "WITH " + KEPT_RECORDS_SQL + """
 SELECT id AS paper_id, title, summary AS abstract, published AS journal_publication_date,
        updated AS updated_date FROM kept"""
