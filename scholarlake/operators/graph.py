@@ -12,9 +12,10 @@ folder, which bounds the plan and lets a lost executor recompute only the
 latest round.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.functions.text import fold_name
 from scholarlake.session import checkpoint_root
 
 MAX_ROUNDS = 200
@@ -71,6 +72,23 @@ def coauthor_components(kept: DataFrame) -> DataFrame:
 COAUTHOR_HASHES = 8
 
 
+def _name_hash(name: Column, number: int) -> Column:
+    return F.xxhash64(F.lit(number), fold_name(name))
+
+
+def _listed_together(kept: DataFrame, names: DataFrame) -> DataFrame:
+    """Folded names that stand on a paper beside a different one of their block."""
+    listed = kept.select(F.col("id").alias("paper_id"), F.explode("authors").alias("name")).join(
+        names.select("name", "folded", "block"), "name"
+    )
+    shared = listed.groupBy("paper_id", "block").agg(F.min("folded").alias("a"), F.max("folded").alias("b"))
+    return (
+        listed.join(shared.where("a < b").select("paper_id", "block"), ["paper_id", "block"], "left_semi")
+        .select("folded")
+        .distinct()
+    )
+
+
 def author_disambiguation(valid: DataFrame, kept: DataFrame) -> DataFrame:
     """(contributor_id, name, person_id, n_names): names grouped into persons.
 
@@ -81,10 +99,11 @@ def author_disambiguation(valid: DataFrame, kept: DataFrame) -> DataFrame:
     chance that a shared co-author is seen grows with the overlap of the two
     co-author sets). Every piece of evidence is a hyperedge, and persons are the
     connected components over names, so no pairs of names are ever listed.
-    person_id is the smallest contributor_id of the person.
+    Two different names on one paper are two people. Names of one block that a paper lists
+    together are therefore joined by their folded form alone, so no chain of evidence
+    can merge them. person_id is the smallest contributor_id of the person.
     """
     from scholarlake.functions.keys import surrogate_key
-    from scholarlake.functions.text import fold_name
     from scholarlake.functions.unicode import folded_name
 
     names = (
@@ -101,30 +120,33 @@ def author_disambiguation(valid: DataFrame, kept: DataFrame) -> DataFrame:
 
     same_form = names.select("node", F.concat(F.lit("f|"), F.col("folded")).alias("edge"))
 
+    open_names = names.join(_listed_together(kept, names), "folded", "left_anti")
     affiliations = (
         valid.select(F.explode("authorships").alias("a"))
         .where(F.col("a.name").isNotNull() & (F.coalesce(F.col("a.affiliation"), F.lit("")) != ""))
         .select(F.col("a.name").alias("name"), fold_name(F.col("a.affiliation")).alias("aff"))
         .distinct()
     )
-    same_affiliation = affiliations.join(names, "name").select(
+    same_affiliation = affiliations.join(open_names, "name").select(
         "node", F.concat(F.lit("a|"), F.col("block"), F.lit("|"), F.col("aff")).alias("edge")
     )
 
-    links = kept.select(
-        F.col("id").alias("paper_id"), F.explode(F.filter("authors", lambda a: a.isNotNull())).alias("name")
-    ).withColumn("_fold", fold_name(F.col("name")))
-    hashes = [F.xxhash64(F.lit(i), F.col("_fold")) for i in range(COAUTHOR_HASHES)]
-    per_paper = links.groupBy("paper_id").agg(
-        *[F.min(h).alias(f"_m{i}") for i, h in enumerate(hashes)]
-    )
-    per_name = (
-        links.select("paper_id", "name")
-        .join(per_paper, "paper_id")
-        .groupBy("name")
-        .agg(*[F.min(f"_m{i}").alias(f"_m{i}") for i in range(COAUTHOR_HASHES)])
-    )
-    shared_coauthor = per_name.join(names, "name").select(
+    # The two smallest hashes of a paper's authors give every author the smallest among
+    # the others: the second where the first is the author's own.
+    authors = F.filter("authors", lambda a: a.isNotNull())
+    numbers = range(COAUTHOR_HASHES)
+    least_two = [
+        F.slice(F.array_sort(F.array_distinct(F.transform(authors, lambda a, i=i: _name_hash(a, i)))), 1, 2)
+        for i in numbers
+    ]
+    listed = kept.select(*[c.alias(f"_two{i}") for i, c in enumerate(least_two)], F.explode(authors).alias("name"))
+    others = [
+        F.when(F.get(f"_two{i}", F.lit(0)) == _name_hash(F.col("name"), i), F.get(f"_two{i}", F.lit(1)))
+        .otherwise(F.get(f"_two{i}", F.lit(0)))
+        for i in numbers
+    ]
+    per_name = listed.groupBy("name").agg(*[F.min(c).alias(f"_m{i}") for i, c in enumerate(others)])
+    shared_coauthor = per_name.join(open_names, "name").select(
         "node",
         F.explode(
             F.array(
@@ -137,6 +159,7 @@ def author_disambiguation(valid: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
     members = same_form.unionByName(same_affiliation).unionByName(shared_coauthor)
+    members = members.where(F.col("edge").isNotNull())  # names without co-authors
     persons = hyperedge_components(members)
     return names.join(persons, "node").select(
         F.col("node").alias("contributor_id"),

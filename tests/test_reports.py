@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from scholarlake.operators.graph import author_disambiguation
 from scholarlake.operators.history import papers_as_of
 from scholarlake.operators.quality import repaired_lines, schema_validate
 from scholarlake.plans import events as ev
@@ -123,3 +124,24 @@ def test_a_term_is_found_in_few_files(spark, sf_mid):
     term = index.groupBy("term").count().orderBy("count", "term").first().term
     holding = index.where(index.term == term).select("_metadata.file_path").distinct().count()
     assert holding == 1
+
+
+def test_names_on_one_paper_stay_apart_and_variants_meet(spark):
+    papers = [
+        ("p1", ["John Smith", "Jane Smith", "Ada Stone"]),
+        ("p2", ["Jane Smith", "Ada Stone"]),
+        ("p3", ["Maria Berg", "Tom Wood"]),
+        ("p4", ["M. Berg", "Tom Wood"]),
+        ("p5", ["Max Hill"]),
+        ("p6", ["Mia Hill"]),
+        ("p7", [" jane smith", "Tom Wood"]),
+    ]
+    frame = spark.createDataFrame(
+        [(i, "", "", a, []) for i, a in papers],
+        "id string, published string, updated string, authors array<string>,"
+        " authorships array<struct<name string, affiliation string>>",
+    )
+    person = {r.name: r.person_id for r in author_disambiguation(frame, frame).collect()}
+    assert person["Jane Smith"] == person[" jane smith"] != person["John Smith"]
+    assert person["Maria Berg"] == person["M. Berg"]
+    assert person["Max Hill"] != person["Mia Hill"]
