@@ -42,6 +42,7 @@ NOTICE_FORMS = [
     "SPDX-License-Identifier: {}",
 ]
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©(]*(?:copyright\b|©|\(c\)).*$"
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 SPELLINGS = {
     "licence": "license",
     "sub license": "sublicense",
@@ -71,8 +72,10 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     rows = [(name, form.format(n)) for name, names in NOTICES.items() for n in names for form in NOTICE_FORMS]
     for file in files("scholarlake.llm").joinpath("licenses").iterdir():
         if file.name.endswith(".txt"):
-            text = file.read_text(encoding="utf-8")
-            rows += [(file.name.removesuffix(".txt"), t) for t in (text, text.partition("\n")[2])]
+            text = file.read_text(encoding="utf-8").strip()
+            terms, end, _ = text.partition(END_OF_TERMS)  # advice on its use may follow
+            forms = {text, terms, terms + end}
+            rows += [(file.name.removesuffix(".txt"), t) for f in forms for t in (f, f.partition("\n")[2])]
     known = spark.createDataFrame(rows, "license string, text string")
     return known.select("license", digest(F.col("text")).alias("digest")).distinct()
 

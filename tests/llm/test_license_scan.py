@@ -1,5 +1,7 @@
 from importlib.resources import files
 
+import pytest
+
 from scholarlake.llm.license_scan import license_scan
 
 FOLDER = files("scholarlake.llm").joinpath("licenses")
@@ -36,5 +38,25 @@ def test_license_files_and_notices(documents):
     }
 
 
+KNOWN = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in FOLDER.iterdir()}
+
+
+def found(documents, texts):
+    """The licenses that each text is as a whole."""
+    rows = license_scan(documents(list(enumerate(texts)))).where("whole_text").collect()
+    return [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["Apache-2.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only"]
+    + ["LGPL-3.0-only", "MPL-1.1", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "GFDL-1.2-only", "GFDL-1.3-only"]
+    + ["Artistic-1.0-Perl"],
+)
+def test_full_texts(documents, name):
+    terms = KNOWN[name].partition("END OF TERMS AND CONDITIONS")[0]
+    assert found(documents, [KNOWN[name], terms]) == [{name}, {name}]
+
+
 def test_empty_table(documents):
     assert license_scan(documents([])).count() == 0
