@@ -1,7 +1,7 @@
 """License scan by canonical digests.
 
-A text is brought into canonical form: lower case, no punctuation, no copyright lines, one
-spelling of words that are written in several ways. Texts that say the same then have the
+A text is brought into canonical form: lower case, no punctuation, no copyright
+statements, one spelling of words that are written in several ways. Texts that say the same then have the
 same digest, and a hash join finds those of known licenses. Whole documents are looked up,
 which finds license files, and so is each of their lines, which finds license notices.
 """
@@ -41,7 +41,40 @@ NOTICE_FORMS = [
     "Distributed under the {}",
     "SPDX-License-Identifier: {}",
 ]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©(]*(?:copyright\b|©|\(c\)).*$"
+GAP = r"[^\p{L}\p{N}]+"
+# First words of licenses and of their paragraphs that follow a copyright statement.
+AFTER_COPYRIGHT = [
+    "permission is hereby granted",
+    "permission is granted",
+    "permission to use",
+    "redistribution and use",
+    "this software is provided",
+    "everyone is permitted",
+    "licensed under",
+    "this program is free software",
+    "this program comes with",
+    "this library is free software",
+    "gnomovision comes with",
+]
+# What makes "copyright" part of a sentence, and not a mark before a name.
+NOT_A_NAME = (
+    "holders?|owners?|ownership|notices?|laws?|interests?|disclaimers?|permissions?|licen[sc]es?|treaty|treaties"
+    "|statements?|doctrines?|protection|infringements?|rights?|resulting|and|or|on|of|if|in|is|are|as|to|for|that"
+    "|the (?:software|library|program|work)"
+)
+YEAR = r"[\s,:]*(?:[\[<{(]|\d{2}|yyyy|year\b)"
+MARK = rf"(?:copyright[\s:]*(?:\(c\)|©)|©|(?:copyright|\(c\))(?={YEAR}))"
+NAMED_MARK = rf"copyright(?=[ \t]+(?!(?:{NOT_A_NAME})\b)\p{{L}})"
+ALL_RIGHTS = GAP.join(["", "all", "rights", "reserved"])
+# A statement ends before the license's words, which may be on its line or on the next ones,
+# but not beyond an empty line.
+TO_LICENSE = (
+    r"(?:(?!\n[^\p{L}\p{N}\n]*\n)[\s\S]){0,300}?"
+    rf"(?:{ALL_RIGHTS}|(?={GAP}(?:{'|'.join(w.replace(' ', GAP) for w in AFTER_COPYRIGHT)})\b))"
+)
+COPYRIGHT = (
+    rf"(?m)(?:^[^\p{{L}}\p{{N}}\n©(]*(?:{MARK}|{NAMED_MARK})(?:{TO_LICENSE}|.*$)|{MARK}{TO_LICENSE})(?:{ALL_RIGHTS})?"
+)
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 SPELLINGS = {
     "licence": "license",
@@ -56,8 +89,10 @@ SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """The text without what may differ between copies of one license."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.lower(text)
+    marked = text.contains("copyright") | text.contains("©") | text.contains("(c)")
+    text = F.when(marked, F.regexp_replace(text, COPYRIGHT, " ")).otherwise(text)
+    text = F.trim(F.regexp_replace(text, GAP, " "))
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     return text

@@ -1,3 +1,4 @@
+import textwrap
 from importlib.resources import files
 
 import pytest
@@ -58,5 +59,29 @@ def test_full_texts(documents, name):
     assert found(documents, [KNOWN[name], terms]) == [{name}, {name}]
 
 
+def test_line_breaks_do_not_matter(documents):
+    names, texts = [], []
+    for name, text in KNOWN.items():
+        for width in (*range(30, 110, 7), 10**6):
+            names.append({name})
+            texts.append(textwrap.fill(text, width, break_long_words=False, break_on_hyphens=False))
+    assert found(documents, texts) == names
+
+
+def test_only_copyright_statements_are_left_out(documents):
+    """The people and years are made up for the test."""
+    mit, bsd, isc = (KNOWN[n].partition("holders>\n")[2] for n in ("MIT", "BSD-3-Clause", "ISC"))
+    texts = [
+        "Copyright (c) 2020 A. Person " + " ".join(mit.split()),
+        "Copyright (c) 2020, A. Person\nAll rights reserved.\n" + bsd,
+        "Copyright 2019-2021 A. Person. All rights reserved.\nCopyright Other Person\n" + bsd,
+        "# Copyright © 2020 A. Person\n#\n" + textwrap.indent(isc, "# "),
+        "ISC License\n\n(c) 2020 A. Person\n" + isc,
+        isc.replace("copyright notice and this permission notice", "permission notice"),
+        "Copyright (c) 2020 A. Person\n\nYou must pay for each copy.\n\n" + mit,
+    ]
+    assert found(documents, texts) == [{"MIT"}, {"BSD-3-Clause"}, {"BSD-3-Clause"}, {"ISC"}, {"ISC"}, set(), set()]
+
+
 def test_empty_table(documents):
     assert license_scan(documents([])).count() == 0
