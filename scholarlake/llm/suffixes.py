@@ -101,18 +101,26 @@ def _ranks(values: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def suffix_array(data: np.ndarray, positions: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """`positions` ordered by the `depth` bytes there, and the length that each has in common
-    with the one before it. `data` ends in `2 * depth` spare bytes."""
+def suffix_array(
+    data: np.ndarray, left: np.ndarray, positions: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`positions` ordered by the bytes from there to their string's end, and the length that
+    each has in common with the one before it.
+
+    `left` has the number of these bytes for every position, at most `depth`. `data` ends in
+    `2 * depth` spare zeros. What lies beyond a string's end counts as zeros, and of equals
+    the shorter comes first, so a string that ends stands before all that go on.
+    """
     words = np.zeros(len(data) - 8, U)
     for at in range(8):
-        words = words << U(8) | data[at : at + len(words)]
+        words = words << U(8) | data[at : at + len(words)] * (left[: len(words)] > at)
     levels, width = [_ranks(words)], 8
     while width < depth:
-        both = levels[-1][:-width].astype(U) << U(32) | levels[-1][width:].astype(U)
+        rest = levels[-1][width:] * (left[: len(levels[-1]) - width] > width)  # zeros have rank 0
+        both = levels[-1][:-width].astype(U) << U(32) | rest.astype(U)
         levels.append(_ranks(both))
         width *= 2
-    order = positions[np.argsort(levels[-1][positions], kind="stable")]
+    order = positions[np.argsort(levels[-1][positions].astype(U) << U(32) | left[positions].astype(U))]
     common = np.zeros(len(order), int)
     for ranks in reversed(levels):
         a, b = order[1:] + common[1:], order[:-1] + common[1:]
@@ -121,6 +129,7 @@ def suffix_array(data: np.ndarray, positions: np.ndarray, depth: int) -> tuple[n
     for at in range(8):  # fewer than eight bytes are left to compare
         a, b = order[1:] + common[1:], order[:-1] + common[1:]
         common[1:] += data[a] == data[b]
+    common[1:] = np.minimum(common[1:], np.minimum(left[order[1:]], left[order[:-1]]))
     return order, common
 
 
@@ -152,13 +161,11 @@ def maximal_repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Rep
     """
     depth = int((end - start).max(initial=0))
     data = np.concatenate((data, np.zeros(2 * max(8, 1 << depth.bit_length()) + 8, np.uint8)))
-    counts = end - start - LEAST + 1
-    owners = np.repeat(np.arange(len(start)), counts)
-    positions = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + start[owners]
+    counts = end - start
+    inside = np.arange(counts.sum()) + np.repeat(start - (np.cumsum(counts) - counts), counts)
     left = np.zeros(len(data), np.int32)
-    left[positions] = end[owners] - positions
-    order, common = suffix_array(data, positions, depth)
-    common[1:] = np.minimum(common[1:], np.minimum(left[order[1:]], left[order[:-1]]))
+    left[inside] = np.repeat(end, counts) - inside
+    order, common = suffix_array(data, left, inside[left[inside] >= LEAST], depth)
     at_start = np.zeros(len(data), bool)
     at_start[start] = True
     before = np.where(at_start[order], -1, data[order - 1].astype(int))

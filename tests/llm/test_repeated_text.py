@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -57,6 +58,20 @@ def test_equals_a_table_of_all_strings(documents, block_bytes, crowded):
     assert sorted(map(tuple, got), key=repr) == expected(rows)
 
 
+@pytest.mark.parametrize("end", ["T", "\x00"])
+def test_a_text_that_ends_does_not_part_those_that_go_on(documents, end):
+    passage = "".join(random.Random(8).choices("abcdefgh", k=60))
+    rows = [(2, f"{passage}{end}a"), (1, passage), (3, f"{passage}{end}z"), (4, f"{end}m{passage}")]
+    for order in itertools.permutations(rows):
+        texts = [t.encode() for _, t in order]
+        ends = np.cumsum([len(t) for t in texts])
+        found = maximal_repeats(np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts], ends)
+        assert sorted(zip(found.length.tolist(), found.positions.lengths.tolist())) == [(60, 4), (61, 2)]
+    found = repeated_text.remove_repeats(documents(rows))
+    got = found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert sorted(map(tuple, got), key=repr) == expected(rows)
+
+
 def test_columns_stay_and_emptied_rows_go(documents):
     text = "A passage of well over fifty bytes that two documents have in common."
     docs = documents([(2, text), (1, text), (3, None)]).selectExpr("*", "7 as row")
