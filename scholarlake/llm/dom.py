@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 import numpy as np
 
 SILENT = {"script", "style", "head", "title", "noscript", "template", "iframe", "svg", "object", "select"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var"
@@ -30,7 +31,8 @@ class Page(HTMLParser):
     """Parses a page into blocks. Text keeps page order; markup inside a block is dropped.
 
     Every block has its parent's number, which is smaller than its own. Text that follows
-    a child block still belongs to the parent.
+    a child block still belongs to the parent. A head without an end tag ends where the body
+    starts: at its tag, or at the first element or text that can't stand in a head.
     """
 
     def __init__(self, html: str):
@@ -44,6 +46,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1] == "head" and tag not in IN_HEAD:
+            self._close("head")
         if tag in CONTROLS:
             self.controls[self.blocks[-1]] += 1
         if tag in ("html", "body"):
@@ -91,6 +95,8 @@ class Page(HTMLParser):
             self._close(tag, "article main section div td" if tag in INLINE | {"p"} else "")
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1] == "head" and data.strip():
+            self._close("head")
         if not self.silent:
             self.texts.append((self.blocks[-1], data))
             if self.in_link:

@@ -24,6 +24,14 @@ def test_parsing():
     assert [page.tags[p] for p in page.parents[1:]] == ["body", "div", "div", "body"]
 
 
+def test_head_and_body_tags_may_be_left_out():
+    head = "<html><head><meta charset=utf-8><title>no</title><style>p {}</style><noscript><p>no</p></noscript>"
+    for between in ("</head><body>", "</head>", "<body>", "", "\n"):
+        assert whole(f"{head}{between}<p>one<p>two") == "one two"
+        assert whole(f"{head}{between}one<img src=x>two") == "one two"
+    assert whole("<head><title>no</title><img src=x>one") == "one"
+
+
 def test_choice_is_the_likeliest_without_contradictions():
     rng = random.Random(3)
     for _ in range(50):
