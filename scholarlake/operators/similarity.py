@@ -4,27 +4,28 @@ Each work (all versions of a paper share one) is represented by its latest
 version's title and abstract, tokenized into lower-case words and weighted by
 tf-idf over the whole collection. A 64-bit SimHash of the weighted terms
 summarizes the text; the Hamming distance of two signatures estimates the angle
-between the tf-idf vectors. Candidates come from sorted neighbourhoods: under
-each of several fixed bit permutations all works are sorted by their permuted
-signature (a distributed range sort) and each work is compared with the works
-at the next few positions. Every step is linear in the number of works; no
-term or bucket ever pairs up all of its works.
+between the tf-idf vectors. Signatures that are equal in some segment of their bits
+are compared. The more works there are, the longer the segments; a segment that too
+many signatures share is split by the bits that follow it. Works with the same
+signature are compared as one, so no bucket ever pairs up all works of a large group.
 """
 
-import random
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import work_id
 from scholarlake.functions.time import parse_instant
-from scholarlake.operators.ranking import global_positions
 
 SIGNATURE_BITS = 64
-PERMUTATIONS = 6
-NEIGHBOURS = 10
+SEGMENTS = 16  # starts of segments, evenly spaced over the signature
+CROWDED = 2000  # signatures that are still all compared with each other
+FURTHER_BITS = 3
 TOP_K = 5
-# Words of at least three letters; digits and punctuation separate them.
+# Digits and punctuation separate words.
 WORD = r"[^\p{L}]+"
 
 
@@ -41,12 +42,12 @@ def _latest_works(kept: DataFrame) -> DataFrame:
 
 
 def signatures(kept: DataFrame) -> DataFrame:
-    """(work_id, bits): each work's SimHash as an array of 64 zeros and ones."""
+    """(work_id, signature): each work's SimHash as a long."""
     works = _latest_works(kept)
     terms = works.select(
         "work_id",
         F.explode(F.split(F.lower(F.concat_ws(" ", "title", "summary")), WORD)).alias("term"),
-    ).where(F.length("term") >= 3)
+    ).where("term != ''")
     tf = terms.groupBy("work_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     n_works = works.select(F.count(F.lit(1))).scalar()
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -62,61 +63,89 @@ def signatures(kept: DataFrame) -> DataFrame:
         for b in range(SIGNATURE_BITS)
     ]
     per_work = weighted.groupBy("work_id").agg(*sums)
-    bits = F.array(*[(F.col(f"_b{b}") > 0).cast("int") for b in range(SIGNATURE_BITS)])
-    return per_work.select("work_id", bits.alias("bits"))
+    bits = [
+        F.when(F.col(f"_b{b}") > 0, F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
+        for b in range(SIGNATURE_BITS)
+    ]
+    return per_work.select("work_id", reduce(Column.bitwiseOR, bits).alias("signature"))
+
+
+def _buckets(heads: DataFrame, crowded: int) -> DataFrame:
+    """`heads` once for each segment start, with the `bucket` of signatures to compare."""
+    step = SIGNATURE_BITS // SEGMENTS
+    turned = [
+        F.shiftleft("signature", at).bitwiseOR(F.shiftrightunsigned("signature", SIGNATURE_BITS - at))
+        if at
+        else F.col("signature")
+        for at in range(0, SIGNATURE_BITS, step)
+    ]
+    rest = heads.select("signature", "first", F.posexplode(F.array(*turned)).alias("segment", "turned"))
+    length = max(0, (heads.count() // crowded).bit_length())
+    done = None
+    while True:
+        start = F.shiftrightunsigned("turned", SIGNATURE_BITS - length) if length else F.lit(0).cast("long")
+        keyed = rest.withColumn("bucket", F.struct("segment", F.lit(length).alias("length"), start.alias("start")))
+        full = keyed.groupBy("bucket").count().where(F.col("count") > crowded).select("bucket").checkpoint()
+        split = length < SIGNATURE_BITS and not full.isEmpty()
+        fit = keyed.join(full, "bucket", "left_anti") if split else keyed
+        done = fit if done is None else done.unionByName(fit)
+        if not split:
+            return done.select("bucket", "signature", "first")
+        rest = keyed.join(full, "bucket", "left_semi").drop("bucket").checkpoint()
+        length = min(SIGNATURE_BITS, length + FURTHER_BITS)
+
 
+def _nearest(buckets: DataFrame, k: int) -> DataFrame:
+    """(signature, near, distance): the k nearest other signatures of each in its buckets."""
 
-def _permutations() -> list[list[int]]:
-    rng = random.Random(20240101)
-    perms = []
-    for _ in range(PERMUTATIONS):
-        order = list(range(SIGNATURE_BITS))
-        rng.shuffle(order)
-        perms.append(order)
-    return perms
+    def compare(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("first")  # of equal distances the smaller work comes first
+        own = bucket["signature"].to_numpy()
+        count = min(k, len(own) - 1)
+        places = np.arange(len(own))
+        near = np.zeros((len(own), count), int)
+        for at in range(0, len(own) if count else 0, 256):
+            rows = places[at : at + 256]
+            order = np.bitwise_count((own[rows, None] ^ own).view(np.uint64)).astype(int) * len(own) + places
+            order[rows - at, rows] = np.iinfo(int).max
+            near[rows] = np.partition(order, count - 1)[:, :count]
+        distance, other = np.divmod(near.ravel(), len(own))
+        return pa.table({"signature": np.repeat(own, count), "near": own[other], "distance": distance})
 
+    return buckets.groupBy("bucket").applyInArrow(compare, "signature long, near long, distance long").distinct()
 
-def paper_recommendations(kept: DataFrame, k: int = TOP_K) -> DataFrame:
+
+def paper_recommendations(kept: DataFrame, k: int = TOP_K, crowded: int = CROWDED) -> DataFrame:
     """(work_id, rank, related_work_id, similarity): the k most similar works found per work.
 
     similarity = 1 - 2 * hamming / 64 estimates the cosine of the tf-idf vectors
-    (1 for the same text, about 0 for unrelated texts).
+    (1 for the same text, about 0 for unrelated texts). Up to `crowded` different
+    signatures are all compared with each other.
     """
-    sigs = signatures(kept).checkpoint()
-    keyed = None
-    for q, perm in enumerate(_permutations()):
-        bits = F.transform(F.array(*[F.lit(i) for i in perm]), lambda i: F.col("bits")[i].cast("string"))
-        part = sigs.select(F.lit(q).alias("_perm"), "work_id", F.concat_ws("", bits).alias("_key"))
-        keyed = part if keyed is None else keyed.unionByName(part)
-    # One distributed sort over all permutations; positions of one permutation
-    # are contiguous, so neighbours across a boundary are merely extra candidates.
-    near = global_positions(keyed, ["_perm", "_key", "work_id"], "_pos").select("work_id", "_pos")
-    ahead = near.select(
-        F.col("work_id").alias("y"),
-        F.explode(F.sequence(F.col("_pos") - NEIGHBOURS, F.col("_pos") - 1)).alias("_pos"),
+    works = signatures(kept).checkpoint()
+    # Of works with one signature, only the first k + 1 can be among anyone's k most similar.
+    same = Window.partitionBy("signature").orderBy("work_id")
+    first = works.withColumn("_r", F.row_number().over(same)).where(F.col("_r") <= k + 1).drop("_r").checkpoint()
+    near = _nearest(_buckets(first.groupBy("signature").agg(F.min("work_id").alias("first")), crowded), k)
+    found = near.join(first.select(F.col("signature").alias("near"), "work_id"), "near").select(
+        "signature", "distance", "work_id"
     )
-    candidates = near.withColumnRenamed("work_id", "x").join(ahead, "_pos").select("x", "y")
-    both = candidates.select(
-        F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")
-    ).distinct()
-    scored = (
-        both.join(sigs.select(F.col("work_id").alias("x"), F.col("bits").alias("bx")), "x")
-        .join(sigs.select(F.col("work_id").alias("y"), F.col("bits").alias("by")), "y")
-        .select(
-            "x",
-            "y",
-            F.aggregate(
-                F.zip_with("bx", "by", lambda p, q: (p != q).cast("int")), F.lit(0), lambda acc, v: acc + v
-            ).alias("_ham"),
-        )
-        .select("x", "y", (1 - 2 * F.col("_ham") / F.lit(SIGNATURE_BITS)).cast("double").alias("similarity"))
+    best = Window.partitionBy("signature").orderBy("distance", "work_id")
+    found = (
+        found.unionByName(first.select("signature", F.lit(0).cast("long").alias("distance"), "work_id"))
+        .withColumn("_r", F.row_number().over(best))
+        .where(F.col("_r") <= k + 1)  # one may be the work itself
+        .groupBy("signature")
+        .agg(F.array_sort(F.collect_list(F.struct("distance", "work_id"))).alias("found"))
     )
-    directed = scored.select(
-        F.col("x").alias("work_id"), F.col("y").alias("related_work_id"), "similarity"
-    ).unionByName(scored.select(F.col("y").alias("work_id"), F.col("x").alias("related_work_id"), "similarity"))
-    best = Window.partitionBy("work_id").orderBy(F.col("similarity").desc(), F.col("related_work_id"))
+    others = F.slice(F.filter("found", lambda o: o["work_id"] != F.col("work_id")), 1, k)
     return (
-        directed.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("work_id", F.col("rank").cast("int"), "related_work_id", "similarity")
+        works.join(found, "signature")
+        .select("work_id", F.posexplode(others).alias("_at", "_other"))
+        .select(
+            "work_id",
+            (F.col("_at") + 1).alias("rank"),
+            F.col("_other.work_id").alias("related_work_id"),
+            (1 - 2 * F.col("_other.distance") / F.lit(SIGNATURE_BITS)).cast("double").alias("similarity"),
+        )
     )
