@@ -68,12 +68,28 @@ def coauthor_components(kept: DataFrame) -> DataFrame:
     )
 
 
-# Number of min-hash functions summarizing each name's co-authors.
-COAUTHOR_HASHES = 8
+def _shared_coauthors(kept: DataFrame, open_names: DataFrame) -> DataFrame:
+    """(node, edge): names of one block that have a co-author in common, an edge for each.
 
-
-def _name_hash(name: Column, number: int) -> Column:
-    return F.xxhash64(F.lit(number), fold_name(name))
+    Only blocks with more than one form of a name are looked at; in others the names are
+    joined already.
+    """
+    several = open_names.groupBy("block").agg(F.min("folded").alias("a"), F.max("folded").alias("b"))
+    asked = open_names.join(several.where("a < b").select("block"), "block", "left_semi")
+    authors = F.filter("authors", lambda a: a.isNotNull())
+    hashes = F.array_distinct(F.transform(authors, lambda a: F.xxhash64(fold_name(a))))
+    listed = kept.select(F.col("id").alias("paper_id"), F.explode(F.array_distinct(authors)).alias("name"))
+    together = (
+        listed.join(asked.select("name", "node", "block"), "name")
+        .join(kept.select(F.col("id").alias("paper_id"), hashes.alias("others")), "paper_id")
+        .select("node", "block", F.xxhash64(fold_name(F.col("name"))).alias("own"), F.explode("others").alias("other"))
+        .where("own != other")
+        .select("node", F.concat_ws("|", F.lit("c"), "block", F.col("other").cast("string")).alias("edge"))
+        .distinct()
+        .checkpoint()
+    )
+    joining = together.groupBy("edge").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
+    return together.join(joining.select("edge"), "edge", "left_semi").select("node", "edge")
 
 
 def _listed_together(kept: DataFrame, names: DataFrame) -> DataFrame:
@@ -94,10 +110,7 @@ def author_disambiguation(valid: DataFrame, kept: DataFrame) -> DataFrame:
 
     Evidence, all within one block (folded last name plus first initial):
     equal folded names (case, white space and Unicode form differ); a shared
-    affiliation; a shared co-author, detected by equal min-hashes of the folded
-    co-author names (each equal min-hash proves one shared co-author; the
-    chance that a shared co-author is seen grows with the overlap of the two
-    co-author sets). Every piece of evidence is a hyperedge, and persons are the
+    affiliation; a shared co-author. Every piece of evidence is a hyperedge, and persons are the
     connected components over names, so no pairs of names are ever listed.
     Two different names on one paper are two people. Names of one block that a paper lists
     together are therefore joined by their folded form alone, so no chain of evidence
@@ -131,35 +144,7 @@ def author_disambiguation(valid: DataFrame, kept: DataFrame) -> DataFrame:
         "node", F.concat(F.lit("a|"), F.col("block"), F.lit("|"), F.col("aff")).alias("edge")
     )
 
-    # The two smallest hashes of a paper's authors give every author the smallest among
-    # the others: the second where the first is the author's own.
-    authors = F.filter("authors", lambda a: a.isNotNull())
-    numbers = range(COAUTHOR_HASHES)
-    least_two = [
-        F.slice(F.array_sort(F.array_distinct(F.transform(authors, lambda a, i=i: _name_hash(a, i)))), 1, 2)
-        for i in numbers
-    ]
-    listed = kept.select(*[c.alias(f"_two{i}") for i, c in enumerate(least_two)], F.explode(authors).alias("name"))
-    others = [
-        F.when(F.get(f"_two{i}", F.lit(0)) == _name_hash(F.col("name"), i), F.get(f"_two{i}", F.lit(1)))
-        .otherwise(F.get(f"_two{i}", F.lit(0)))
-        for i in numbers
-    ]
-    per_name = listed.groupBy("name").agg(*[F.min(c).alias(f"_m{i}") for i, c in enumerate(others)])
-    shared_coauthor = per_name.join(open_names, "name").select(
-        "node",
-        F.explode(
-            F.array(
-                *[
-                    F.concat(F.lit(f"c{i}|"), F.col("block"), F.lit("|"), F.col(f"_m{i}").cast("string"))
-                    for i in range(COAUTHOR_HASHES)
-                ]
-            )
-        ).alias("edge"),
-    )
-
-    members = same_form.unionByName(same_affiliation).unionByName(shared_coauthor)
-    members = members.where(F.col("edge").isNotNull())  # names without co-authors
+    members = same_form.unionByName(same_affiliation).unionByName(_shared_coauthors(kept, open_names))
     persons = hyperedge_components(members)
     return names.join(persons, "node").select(
         F.col("node").alias("contributor_id"),

@@ -145,3 +145,18 @@ def test_names_on_one_paper_stay_apart_and_variants_meet(spark):
     assert person["Jane Smith"] == person[" jane smith"] != person["John Smith"]
     assert person["Maria Berg"] == person["M. Berg"]
     assert person["Max Hill"] != person["Mia Hill"]
+
+
+def test_one_shared_coauthor_among_many_is_enough(spark):
+    papers = []
+    for n in range(20):
+        for form in ("Maria", "M."):
+            papers += [(f"{n} {form} {k}", [f"{form} Berg{n}", f"{form} Other{n}x{k}"]) for k in range(19)]
+            papers.append((f"{n} {form}", [f"{form} Berg{n}", f"Tom Wood{n}"]))
+    frame = spark.createDataFrame(
+        [(i, "", "", a, []) for i, a in papers],
+        "id string, published string, updated string, authors array<string>,"
+        " authorships array<struct<name string, affiliation string>>",
+    )
+    person = {r.name: r.person_id for r in author_disambiguation(frame, frame).collect()}
+    assert all(person[f"Maria Berg{n}"] == person[f"M. Berg{n}"] for n in range(20))
