@@ -7,8 +7,8 @@ the word. A text's likelihood is the product over its words; the probabilities o
 languages given the text follow by Bayes' rule with equal priors.
 
 The piece probabilities are learned by expectation maximisation from labelled rows: a
-sample of about `TRAINING_ROWS` rows for each language, and of their words the
-`TRAINING_WORDS` most frequent. Every text is then scored whole.
+sample of about `TRAINING_ROWS` rows for each language, and of each language's words
+the `TRAINING_WORDS` most frequent. Every text is then scored whole.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarlake.llm.text import read_documents, whole_text
@@ -177,14 +177,16 @@ def train(labelled: DataFrame, vocabulary: str) -> LanguageModel:
         return LanguageModel([], pieces, np.zeros((pieces.size, 0)))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, TRAINING_ROWS / sizes[k]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = (
         rows.where(draw < share[F.col("lang")])
         .mapInArrow(_count_words, "lang string, word string, n long")
         .where("word != ''")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "word")
-        .limit(TRAINING_WORDS)
+        .withColumn("place", F.row_number().over(frequent))
+        .where(F.col("place") <= TRAINING_WORDS)
+        .orderBy("lang", "place")
         .toArrow()
     )
     known = words["word"].combine_chunks().dictionary_encode()

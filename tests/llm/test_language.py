@@ -60,6 +60,15 @@ def test_held_out_accuracy_and_odd_rows(documents):
     assert kept.where("doc_id in (900, 901, 902)").count() == 0
 
 
+def test_a_rare_language_keeps_its_words(documents, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_WORDS", 50)
+    rng = random.Random(5)
+    rows = [(i, made_text(rng, "aa"), "aa") for i in range(200)] + [(900, "schu ung", "zz")]
+    model = language.train(documents(rows), VOCABULARY)
+    assert model.languages == ["aa", "zz"]
+    assert np.ptp(model.table, axis=0).min() > 1e-6  # without words all pieces are equally likely
+
+
 def test_labels_of_held_out_rows_are_not_used(documents):
     rng = random.Random(4)
     rows = documents([(i, made_text(rng, "aa"), "aa") for i in range(40)])
