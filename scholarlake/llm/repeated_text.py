@@ -24,81 +24,36 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.llm.suffixes import BYTE_CODES, LEAST, StringHashes, maximal_repeats, runs
+from scholarlake.llm.shares import deal, gather, in_parts, rows_of_block, schema_of, starts, write_blocks
+from scholarlake.llm.suffixes import LEAST, byte_hashes, maximal_repeats, runs
 from scholarlake.llm.text import read_documents
-from scholarlake.llm.words import by_bytes, sums
 from scholarlake.session import new_work_dir
 
 BLOCK_BYTES = 4 << 20
 CROWDED = 2000  # different runs of one anchor that still go to one share
+COMPARED_BYTES = 1 << 20  # strings under one suffix array, unless a single anchor has more
 NO_ID = np.iinfo(np.int64).max
 CONTESTED, DEALT_AGAIN = 1, 2
 
 ANNOUNCED = {"anchor": np.uint32, "hash": np.uint64, "owner": np.int64}
 ANSWERED = {"hash": np.uint64, "owner": np.int64, "state": np.int8}
-STRINGS = {"hash": np.uint64, "owner": np.int64, "length": np.int32}
+STRINGS = {"anchor": np.uint32, "hash": np.uint64, "owner": np.int64, "length": np.int32}
 COVERED = {"hash": np.uint64, "begin": np.int32, "end": np.int32}
 
 
-def _schema(key: str, columns: dict, *more: str) -> str:
-    return ", ".join([f"{key} long", *more, *(f"{c} binary" for c in columns)])
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """The first bytes of all numbers, then the second bytes and so on, which compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
-
-
-def _deal(key: str, keys: np.ndarray, columns: dict[str, np.ndarray], **fixed: int) -> pa.Table:
-    """One row for each different key, with its share of each column as packed numbers."""
-    order = np.argsort(keys, kind="stable")
-    found, first = np.unique(keys[order], return_index=True)
-    out = {key: pa.array(found.astype(np.int64))}
-    out |= {name: pa.array(np.full(len(found), value)) for name, value in fixed.items()}
-    for name, values in columns.items():
-        parts = np.split(values[order], first[1:]) if len(found) else []
-        out[name] = pa.array(map(_packed, parts), pa.binary())
-    return pa.table(out)
-
-
-def _gather(table: pa.Table, columns: dict[str, type]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The packed numbers of all rows, end to end, and the row of each."""
-    out, rows = {}, np.zeros(0, int)
-    for name, kind in columns.items():
-        parts = [_unpacked(part, kind) for part in table[name].drop_null().to_pylist()]
-        out[name] = np.concatenate([np.zeros(0, kind), *parts])
-        rows = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-    return out, rows
-
-
-def _starts(*sorted_keys: np.ndarray) -> np.ndarray:
-    """True where a new combination of the keys begins."""
-    new = np.ones(len(sorted_keys[0]), bool)
-    new[1:] = np.any([k[1:] != k[:-1] for k in sorted_keys], axis=0)
-    return new
-
-
 class Block:
     """The documents of one block with their runs."""
 
     def __init__(self, packed: bytes):
-        self.rows = pa.ipc.open_stream(packed).read_all().combine_chunks()
+        self.rows = rows_of_block(packed)
         texts = [text or b"" for text in self.rows["text"].cast(pa.binary()).to_pylist()]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.bounds = np.cumsum([0, *map(len, texts)])
-        codes = BYTE_CODES[self.data]
-        self.runs = runs(codes, self.bounds)
-        self.hashes = StringHashes(codes)
-        self.hash = self.hashes.of(self.runs.start, self.runs.end)
+        self.runs = runs(self.data, self.bounds)
+        self.hash = byte_hashes(self.data, self.runs.start, self.runs.end)
         ids = pc.fill_null(self.rows["doc_id"].cast(pa.int64()), NO_ID).to_numpy()
         self.doc = ids[np.searchsorted(self.bounds, self.runs.start, "right") - 1] if len(self.hash) else self.hash.astype(int)
 
@@ -106,7 +61,7 @@ class Block:
         """Each different run, with the smallest document of the block that holds it."""
         order = np.lexsort((self.doc, self.hash, self.runs.anchor))
         anchor, hashes = self.runs.anchor[order], self.hash[order]
-        first = _starts(anchor, hashes)
+        first = starts(anchor, hashes)
         return {"anchor": anchor[first], "hash": hashes[first], "owner": self.doc[order][first]}
 
     def owners(self, answers: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +70,7 @@ class Block:
         known, owner = np.concatenate((answers["hash"], own["hash"])), np.concatenate((answers["owner"], own["owner"]))
         state = np.concatenate((answers["state"], np.zeros(len(own["hash"]), np.int8)))
         order = np.lexsort((-state, owner, known))  # an answer is never above the block's own
-        first = order[_starts(known[order])]
+        first = order[starts(known[order])]
         at = np.searchsorted(known[first], self.hash)
         return owner[first][at], state[first][at]
 
@@ -128,7 +83,7 @@ class Block:
         counts = self.runs.end[again] - self.runs.start[again] - LEAST + 1
         run = np.repeat(again, counts)
         single = self.runs.start[run] + np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hashes = self.hashes.of(single, single + LEAST)
+        hashes = byte_hashes(self.data, single, single + LEAST)
         strings = {
             "start": np.concatenate((self.runs.start[whole], single)),
             "end": np.concatenate((self.runs.end[whole], single + LEAST)),
@@ -138,36 +93,17 @@ class Block:
         }
         order = np.lexsort((strings["owner"], strings["hash"]))
         strings = {name: values[order] for name, values in strings.items()}
-        new = _starts(strings["hash"])
+        new = starts(strings["hash"])
         least = strings["owner"] == strings["owner"][new][np.cumsum(new) - 1]
         return {name: values[least] for name, values in strings.items()}, strings["start"][~least]
 
 
-def _blocks(docs: DataFrame, size: int) -> DataFrame:
-    """Blocks of about `size` bytes of text, written to the shared folder."""
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in by_bytes([batch], batch.schema.get_field_index("text"), size):
-                sink = pa.BufferOutputStream()
-                options = pa.ipc.IpcWriteOptions(compression="zstd")
-                with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
-                    stream.write_batch(part)
-                yield pa.RecordBatch.from_pydict({"block": [block], "rows": [sink.getvalue().to_pybytes()]})
-                block += 1
-
-    path = f"{new_work_dir(docs.sparkSession, 'repeated_text')}/blocks"
-    docs.mapInArrow(packed, "block long, rows binary").write.option("compression", "none").parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
 def _smallest_holders(announced: pa.Table, crowded: int) -> pa.Table:
     """Answers to each block: its runs that others hold too, or whose anchor is contested."""
-    all_runs, rows = _gather(announced, ANNOUNCED)
+    all_runs, rows = gather(announced, ANNOUNCED)
     order = np.lexsort((all_runs["owner"], all_runs["hash"], all_runs["anchor"]))
     anchor, hashes, owner = (all_runs[c][order] for c in ("anchor", "hash", "owner"))
-    new_anchor, new_run = _starts(anchor), _starts(anchor, hashes)
+    new_anchor, new_run = starts(anchor), starts(anchor, hashes)
     run = np.cumsum(new_run) - 1
     holders = np.bincount(run)[run]
     group = np.cumsum(new_anchor) - 1
@@ -176,25 +112,37 @@ def _smallest_holders(announced: pa.Table, crowded: int) -> pa.Table:
     told = (holders > 1) | (state > 0)
     answers = {"hash": hashes, "owner": owner[new_run][run], "state": state.astype(np.int8)}
     blocks = announced["block"].to_numpy()[rows[order]]
-    return _deal("block", blocks[told], {k: v[told] for k, v in answers.items()})
+    return deal("block", blocks[told], {k: v[told] for k, v in answers.items()})
 
 
 def _covered_parts(strings: pa.Table) -> pa.Table:
-    """Parts of strings that are repeats of others with a smaller document."""
-    each, rows = _gather(strings, STRINGS)
+    """Parts of strings that are repeats of others with a smaller document.
+
+    Only strings of one anchor can have a repeat in common, so a few anchors are searched at a time.
+    """
+    each, rows = gather(strings, STRINGS)
     data = np.frombuffer(b"".join(strings["bytes"].to_pylist()), np.uint8)
-    end = np.cumsum(each["length"], dtype=int)
-    start = end - each["length"]
-    found = maximal_repeats(data, start, end)
-    positions, sizes = found.positions.values, found.positions.lengths
-    string = np.searchsorted(start, positions, "right") - 1
-    owner = each["owner"][string]
-    least = np.minimum.reduceat(owner, found.positions.starts) if len(owner) else owner
-    later = owner > np.repeat(least, sizes)
-    string, begin = string[later], (positions - start[string])[later]
-    parts = {"hash": each["hash"][string], "begin": begin, "end": begin + np.repeat(found.length, sizes)[later]}
-    blocks = strings["block"].to_numpy()[rows[string]]
-    return _deal("block", blocks, {k: parts[k].astype(kind) for k, kind in COVERED.items()})
+    length = each["length"].astype(int)
+    start = np.cumsum(length) - length
+    parts = {name: [np.zeros(0, kind)] for name, kind in COVERED.items()}
+    blocks = [np.zeros(0, int)]
+    for chosen in in_parts(each["anchor"], length, COMPARED_BYTES):
+        own = np.concatenate([data[a : a + n] for a, n in zip(start[chosen].tolist(), length[chosen].tolist())])
+        end = np.cumsum(length[chosen])
+        found = maximal_repeats(own, end - length[chosen], end)
+        positions, sizes = found.positions.values, found.positions.lengths
+        string = np.searchsorted(end, positions, "right")
+        owner = each["owner"][chosen][string]
+        least = np.minimum.reduceat(owner, found.positions.starts) if len(owner) else owner
+        later = owner > np.repeat(least, sizes)
+        begin = (positions - (end - length[chosen])[string])[later]
+        string = chosen[string[later]]
+        parts["hash"].append(each["hash"][string])
+        parts["begin"].append(begin)
+        parts["end"].append(begin + np.repeat(found.length, sizes)[later])
+        blocks.append(strings["block"].to_numpy()[rows[string]])
+    packed = {name: np.concatenate(parts[name]).astype(kind) for name, kind in COVERED.items()}
+    return deal("block", np.concatenate(blocks), packed)
 
 
 def _repeated_bytes(block: Block, answers: dict, covered: dict) -> np.ndarray:
@@ -209,7 +157,7 @@ def _repeated_bytes(block: Block, answers: dict, covered: dict) -> np.ndarray:
     edges = np.zeros(len(block.data) + 1, np.int32)
     np.add.at(edges, np.concatenate((block.runs.start[whole], known, place + covered["begin"][part])), 1)
     np.add.at(edges, np.concatenate((block.runs.end[whole], known + LEAST, place + covered["end"][part])), -1)
-    return np.cumsum(edges[:-1]) > 0
+    return np.cumsum(edges[:-1], out=edges[:-1]) > 0
 
 
 def remove_repeats(
@@ -224,8 +172,8 @@ def remove_repeats(
     """
     spark = docs.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _blocks(docs, block_bytes)
     folder = new_work_dir(spark, "repeated_text")
+    blocks = write_blocks(docs, block_bytes, f"{folder}/blocks")
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,61 +181,66 @@ def remove_repeats(
                 found = Block(packed.as_py()).different_runs()
                 share = found["anchor"] % np.uint64(shares)
                 found["anchor"] = (found["anchor"] >> np.uint64(32)).astype(np.uint32)  # enough in one share
-                yield from _deal("share", share, found, block=number).to_batches()
+                yield from deal("share", share, found, block=number).to_batches()
 
     def smallest_holders(announced: pa.Table) -> pa.Table:
         return _smallest_holders(announced, crowded)
 
     def compare(key: tuple, own: pa.Table, answered: pa.Table) -> pa.Table:
         block = Block(own["rows"][0].as_py())
-        found, _ = block.contested(*block.owners(_gather(answered, ANSWERED)[0]))
-        found = {name: values[_starts(found["hash"])] for name, values in found.items()}
+        found, _ = block.contested(*block.owners(gather(answered, ANSWERED)[0]))
+        found = {name: values[starts(found["hash"])] for name, values in found.items()}
         share = (found["anchor"] % np.uint64(shares)).astype(int)
         order = np.argsort(share, kind="stable")
-        share, start = share[order], found["start"][order]
-        lengths = found["end"][order] - start
-        strings = {"hash": found["hash"][order], "owner": found["owner"][order], "length": lengths.astype(np.int32)}
-        dealt = _deal("share", share, strings, block=key[0].as_py())
-        ends = np.cumsum(lengths)
-        data = block.data[np.arange(lengths.sum()) + np.repeat(start - (ends - lengths), lengths)]
-        cuts = np.concatenate(([0], ends))[np.searchsorted(share, np.unique(share), "left")]
-        parts = [part.tobytes() for part in np.split(data, cuts[1:])] if len(cuts) else []
+        share, start, end = share[order], found["start"][order], found["end"][order]
+        strings = {
+            "anchor": (found["anchor"][order] >> np.uint64(32)).astype(np.uint32),
+            "hash": found["hash"][order],
+            "owner": found["owner"][order],
+            "length": (end - start).astype(np.int32),
+        }
+        dealt = deal("share", share, strings, block=key[0].as_py())
+        data = memoryview(block.data)
+        pieces = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        cuts = [*np.flatnonzero(starts(share)).tolist(), len(share)]
+        parts = [b"".join(pieces[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
         return dealt.append_column("bytes", pa.array(parts, pa.binary()))
 
     def finish(own: pa.Table, told: pa.Table) -> pa.Table:
         block = Block(own["rows"][0].as_py())
         is_part = pc.is_valid(told["begin"])
         repeated = _repeated_bytes(
-            block, _gather(told.filter(pc.invert(is_part)), ANSWERED)[0], _gather(told.filter(is_part), COVERED)[0]
+            block, gather(told.filter(pc.invert(is_part)), ANSWERED)[0], gather(told.filter(is_part), COVERED)[0]
         )
         opened = repeated.copy()
         opened[1:] &= ~repeated[:-1]
         firsts = block.bounds[:-1][np.diff(block.bounds) > 0]
         opened[firsts] = repeated[firsts]
-        kept = [block.data[a:b][~repeated[a:b]].tobytes() for a, b in zip(block.bounds[:-1], block.bounds[1:])]
+        texts = list(zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist()))
+        kept = [block.data[a:b][~repeated[a:b]].tobytes() for a, b in texts]
         others = block.rows.drop_columns(["text"])
         return pa.table(
             {
                 "row": others.to_struct_array().combine_chunks() if len(others) else pa.array([]),
                 "n_bytes": np.diff(block.bounds),
-                "n_removed": sums(repeated.astype(int), block.bounds),
-                "n_spans": sums(opened.astype(int), block.bounds),
+                "n_removed": [int(np.count_nonzero(repeated[a:b])) for a, b in texts],
+                "n_spans": [int(np.count_nonzero(opened[a:b])) for a, b in texts],
                 "kept_sha256": [hashlib.sha256(text).hexdigest() for text in kept],
                 "text": [text.decode(errors="ignore") for text in kept],
             }
         )
 
     answers = f"{folder}/answers"
-    blocks.mapInArrow(announce, _schema("share", ANNOUNCED, "block long")).groupBy("share").applyInArrow(
-        smallest_holders, _schema("block", ANSWERED)
+    blocks.mapInArrow(announce, schema_of("share", ANNOUNCED, "block long")).groupBy("share").applyInArrow(
+        smallest_holders, schema_of("block", ANSWERED)
     ).write.parquet(answers)
     answered = spark.read.parquet(answers)
     by_block = blocks.groupBy("block")
     covered = (
         by_block.cogroup(answered.groupBy("block"))
-        .applyInArrow(compare, _schema("share", STRINGS, "block long") + ", bytes binary")
+        .applyInArrow(compare, schema_of("share", STRINGS, "block long") + ", bytes binary")
         .groupBy("share")
-        .applyInArrow(_covered_parts, _schema("block", COVERED))
+        .applyInArrow(_covered_parts, schema_of("block", COVERED))
     )
     told = answered.unionByName(covered, allowMissingColumns=True)
     others = docs.drop("text")

@@ -8,6 +8,7 @@ Neighbouring positions mostly have the same anchor and go together as one run.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from scholarlake.llm.words import Ragged
 LEAST = 50  # bytes of the shortest repeat
 GRAM = 20  # bytes under one anchor hash
 LONGEST_RUN = 64  # positions; in periodic text an anchor could go on for ever
+SLICE = 1 << 17  # positions worked on at a time, so that memory doesn't follow a text's length
 U = np.uint64
 
 
@@ -56,16 +58,9 @@ def anchors(codes: np.ndarray) -> np.ndarray:
     return np.minimum(least[: len(grams) - count + 1], least[count - width :])
 
 
-def runs(codes: np.ndarray, bounds: np.ndarray) -> Runs:
-    """Runs of texts that lie end to end between `bounds`; none crosses a bound."""
-    if len(codes) < LEAST:
-        return Runs(*[np.zeros(0, int)] * 2, np.zeros(0, U))
+def _runs_within(codes: np.ndarray, inside: np.ndarray) -> Runs:
+    """Runs of the positions that are `inside`, which all have `LEAST` codes after them."""
     found = anchors(codes)
-    inside = np.zeros(len(found) + 1, np.int8)
-    long = np.diff(bounds) >= LEAST
-    inside[bounds[:-1][long]] += 1
-    inside[bounds[1:][long] - LEAST + 1] -= 1
-    inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
     changed = np.concatenate(([True], found[1:] != found[:-1]))
     changed[1:] |= ~inside[:-1]
     first = np.flatnonzero(inside & changed)
@@ -77,19 +72,51 @@ def runs(codes: np.ndarray, bounds: np.ndarray) -> Runs:
     return Runs(start, end, found[start])
 
 
-class StringHashes:
-    """64-bit hashes of any strings within one array of byte codes."""
-
-    def __init__(self, codes: np.ndarray):
-        powers = np.full(len(codes) + 1, BASE, U)
-        powers[0] = 1
-        np.cumprod(powers, out=powers)
-        self.sums = np.concatenate((np.zeros(1, U), np.cumsum(codes * powers[:-1], dtype=U)))
-        powers[1:] = INVERSE
-        self.inverse = np.cumprod(powers, out=powers)
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(U))
+def runs(data: np.ndarray, bounds: np.ndarray) -> Runs:
+    """Runs of texts that lie end to end between `bounds`; none crosses a bound."""
+    positions, found = len(data) - LEAST + 1, [Runs(*[np.zeros(0, int)] * 2, np.zeros(0, U))]
+    inside = np.zeros(max(0, positions) + 1, np.int8)
+    long = np.diff(bounds) >= LEAST
+    inside[bounds[:-1][long]] += 1
+    inside[bounds[1:][long] - LEAST + 1] -= 1
+    inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+    at = 0
+    while at < positions:
+        stop = min(at + SLICE, positions)
+        own = _runs_within(BYTE_CODES[data[at : stop + LEAST - 1]], inside[at:stop])
+        if stop < positions and len(own.start) and own.end[-1] == stop - at + LEAST - 1:
+            stop = at + int(own.start[-1])  # this run may go on, so the next slice begins with it
+            own = Runs(*[column[:-1] for column in own])
+        found.append(Runs(own.start + at, own.end + at, own.anchor))
+        at = stop
+    return Runs(*map(np.concatenate, zip(*found)))
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse."""
+    both = np.ones((2, size), U)
+    both[0, 1:], both[1, 1:] = BASE, INVERSE
+    return tuple(np.cumprod(both, axis=1, dtype=U))
+
+
+def string_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the strings codes[start:end]."""
+    powers, inverse = _powers(1 << len(codes).bit_length())
+    total = np.concatenate((np.zeros(1, U), np.cumsum(codes * powers[: len(codes)], dtype=U)))
+    return mixed((total[end] - total[start]) * inverse[start] + (end - start).astype(U))
+
+
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the strings data[start:end], which are ordered by their start."""
+    found, at = [np.zeros(0, U)], 0
+    while at < len(start):
+        base = int(start[at])
+        stop = int(np.searchsorted(start, base + SLICE))
+        own = BYTE_CODES[data[base : int(end[at:stop].max())]]
+        found.append(string_hashes(own, start[at:stop] - base, end[at:stop] - base))
+        at = stop
+    return np.concatenate(found)
 
 
 def _ranks(values: np.ndarray) -> np.ndarray:

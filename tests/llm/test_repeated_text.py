@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from scholarlake.llm import repeated_text
+from scholarlake.llm import repeated_text, suffixes
 from scholarlake.llm.suffixes import LEAST, maximal_repeats
 
 
@@ -94,3 +94,26 @@ def test_repeats_are_maximal_and_complete():
         places = found.positions.take(np.array([k])).tolist()
         got.add((data[places[0] : places[0] + length].tobytes(), len(places)))
     assert got == {(core, 2), (core[5:60], 3), (core[:55], 3), (b"1" + core[:55], 2), (core[5:55], 4)}
+
+
+def test_runs_do_not_depend_on_slices(monkeypatch):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh", k=rng.randint(0, 900))) for _ in range(20)] + ["ab" * 2000]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    whole = suffixes.runs(data, bounds)
+    hashes = suffixes.byte_hashes(data, whole.start, whole.end)
+    monkeypatch.setattr(suffixes, "SLICE", 130)
+    for one, other in zip(whole, suffixes.runs(data, bounds)):
+        assert np.array_equal(one, other)
+    assert np.array_equal(hashes, suffixes.byte_hashes(data, whole.start, whole.end))
+
+
+def test_one_very_long_text(documents):
+    """A text of many slices and blocks, of which other documents hold passages."""
+    rng = random.Random(9)
+    long = "".join(rng.choices("abcdefgh ", k=400_000))
+    rows = [(5, long), (3, long[131_000:131_400]), (9, long[200_000:330_000]), (7, "short")]
+    found = repeated_text.remove_repeats(documents(rows), 5000)
+    got = found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert sorted(map(tuple, got), key=repr) == expected(rows)
