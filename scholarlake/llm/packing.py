@@ -32,6 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 WORDS_AT_ONCE = 10_000
+BATCH_BYTES = 32 << 20  # each different word of a batch is encoded once
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -82,7 +83,7 @@ def tokenised_pieces(docs: DataFrame, definition: str, tokens: int) -> DataFrame
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(tokens + 1, int)
         end = np.array([END_OF_DOCUMENT], "<u4")
-        for batch in by_bytes(batches, 1):
+        for batch in by_bytes(batches, 1, BATCH_BYTES):
             rows = []
             for doc_id, ids in zip(
                 batch.column(0).to_pylist(), token_ids(_tokenizer(definition), batch.column(1))
