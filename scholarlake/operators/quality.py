@@ -111,18 +111,23 @@ def violations(v: Column) -> Column:
     return F.when(v.isNull(), F.array(F.lit("unparsable"))).otherwise(found)
 
 
-def schema_validate(lines: DataFrame) -> DataFrame:
-    """(path, line_no, ok, violations) for every raw line."""
-    df = parsed_lines(lines).withColumn("violations", violations(F.col("_v")))
-    return df.select(
-        "path", "line_no", (F.size("violations") == 0).alias("ok"), "violations"
-    )
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The raw lines with their ``violations``, [] if none.
+
+    Store the result before filtering on ``violations``: a filter over this plan would parse
+    each line again for every check in it.
+    """
+    return parsed_lines(lines).withColumn("violations", violations(F.col("_v"))).drop("_v")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The raw lines that break the schema, with their violations, for reprocessing."""
-    found = parsed_lines(lines).withColumn("violations", violations(F.col("_v"))).drop("_v")
-    return found.where(F.size("violations") > 0)
+def validation_report(checked: DataFrame) -> DataFrame:
+    """(path, line_no, ok, violations) for every checked line."""
+    return checked.select("path", "line_no", (F.size("violations") == 0).alias("ok"), "violations")
+
+
+def schema_validate(lines: DataFrame) -> DataFrame:
+    """(path, line_no, ok, violations) for every raw line."""
+    return validation_report(checked_lines(lines))
 
 
 def _is_text(v: Column, name: str) -> Column:

@@ -6,7 +6,7 @@ Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.operators import events, quality, runs
+from scholarlake.operators import events, latency, quality, runs
 from scholarlake.plans.normalize import write_normalized
 from scholarlake.session import new_work_dir
 from scholarlake.sources.tables import read_in_arrival_order, read_table, store
@@ -24,6 +24,12 @@ def stage_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFram
     return events.stage_duration_quantiles(_events(spark, data_dir))
 
 
+def stage_slowdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores one summary per stage and day, then compares days by these summaries alone."""
+    sketches = latency.duration_sketches(_events(spark, data_dir))
+    return latency.stage_slowdown(store(sketches, f"{new_work_dir(spark, 'stage_slowdown')}/sketches"))
+
+
 def stage_event_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.stage_event_dedup(_events(spark, data_dir))
 
@@ -43,10 +49,11 @@ def jsonl_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks every line; rejected lines are stored with their violations."""
-    lines = read_table(spark, data_dir, "record_lines")
-    store(quality.rejected_lines(lines), f"{new_work_dir(spark, 'schema_validate')}/rejected")
-    return quality.schema_validate(lines)
+    """Checks every line once; rejected lines are stored with their violations."""
+    root = new_work_dir(spark, "schema_validate")
+    checked = store(quality.checked_lines(read_table(spark, data_dir, "record_lines")), f"{root}/checked")
+    store(checked.where("size(violations) > 0"), f"{root}/rejected")
+    return quality.validation_report(checked)
 
 
 def reprocess_rejected(lines: DataFrame, root: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Staged XML objects: listing, reading from storage and batching.
 
-A staged object is a row ``(path, run_date, length, content)``. The table form
-is what the jobs read; ``read_staged_objects`` builds the same rows from a
-storage folder with Spark's ``binaryFile`` source.
+A staged object is a row ``(path, run_date, length, content)``.
 """
 
 import datetime as dt
@@ -39,11 +37,6 @@ def xml_file_scan(files: DataFrame, run_date: dt.date | str | Column) -> DataFra
     )
 
 
-def latest_run_date(files: DataFrame) -> Column:
-    """Scalar subquery: the latest run_date among the staged objects."""
-    return files.select(F.max("run_date")).scalar()
-
-
 def file_batch_limit(files: DataFrame, done: DataFrame | None = None, n: int = 5) -> DataFrame:
     """(path, batch): unfinished '.xml' files in binary path order, ``n`` per batch.
 
@@ -58,24 +51,21 @@ def file_batch_limit(files: DataFrame, done: DataFrame | None = None, n: int = 5
     return ranked.select("path", F.floor(F.col("_rank") / F.lit(n)).cast("long").alias("batch"))
 
 
-def read_staged_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Rows ``(path, run_date, length, content)`` of every object under ``root``.
+def empty_objects(spark: SparkSession, root: str) -> DataFrame:
+    """(path) of the '.xml' objects under ``root`` that hold no byte, relative to ``root``.
 
-    ``path`` is relative to ``root``; ``run_date`` comes from the date folder
-    ``staging/<yyyy-MM-dd>/``. Spark's ``binaryFile`` source gives no row for a
-    zero-byte object, so an empty-file check over storage must list those
-    objects separately (``DataFrame.inputFiles``).
+    Spark's file sources give no row for them. One task lists the folder, as these sources
+    themselves do before each read, and keeps only the empty objects.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    base = root.rstrip("/") + "/"
-    rel = F.substring_index(F.col("path"), base, -1)
-    return raw.select(
-        rel.alias("path"),
-        F.to_date(F.regexp_extract(rel, r"^staging/(\d{4}-\d{2}-\d{2})/", 1)).alias("run_date"),
-        F.col("length"),
-        F.col("content"),
-    )
+
+    def listed(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        for _ in batches:
+            fs, base = pafs.FileSystem.from_uri(root)
+            for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
+                if info.is_file and info.size == 0 and info.path.endswith(XML_SUFFIX):
+                    yield pa.RecordBatch.from_pydict({"path": [info.path.removeprefix(base.rstrip("/") + "/")]})
+
+    return spark.range(1).repartition(1).mapInArrow(listed, "path string")

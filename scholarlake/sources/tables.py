@@ -3,15 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-INPUT_TABLES = (
-    "feed_records",
-    "feed_pages",
-    "staged_files",
-    "record_lines",
-    "harvest_log",
-    "stage_events",
-)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

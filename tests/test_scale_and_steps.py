@@ -54,7 +54,7 @@ def test_text_after_a_json_object_is_not_accepted(spark):
     unparsable = {r.line_no for r in quality.schema_validate(lines).collect() if r.violations == ["unparsable"]}
     assert unparsable == {1, 2, 3, 4, 5, 6, 7}
     assert {r.line_no for r in quality.jsonl_scan(lines).collect() if r.malformed} == unparsable
-    assert {r.line_no for r in quality.rejected_lines(lines).collect()} == set(range(9))
+    assert {r.line_no for r in quality.checked_lines(lines).collect() if r.violations} == set(range(9))
 
 
 def stored(spark, job, part):
@@ -89,6 +89,12 @@ def test_other_jobs_store_what_they_return(spark, sf_small):
     assert rejected.count() == quality.schema_validate(lines).where("not ok").count() > 0
 
 
+def test_each_record_line_is_parsed_once(spark, sf_small):
+    """The report and the rejected lines are read from the stored checks."""
+    report = ev.schema_validate_job(spark, sf_small)
+    assert report.inputFiles() and all("/checked/" in path for path in report.inputFiles())
+
+
 def test_bridge_with_a_missing_parent_fails(spark, tmp_path):
     bridge = spark.createDataFrame([(1, 5), (2, 6)], "paper_id int, category_id int")
     parent = spark.createDataFrame([(5,)], "category_id int")
