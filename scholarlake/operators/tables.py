@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scholarlake.functions.keys import surrogate_key
 from scholarlake.functions.text import null_if_empty, record_version, work_id
 from scholarlake.functions.time import parse_instant
-from scholarlake.operators.records import kept_records, valid_records
+from scholarlake.operators.records import valid_records
 
 
 def _unique_key_dimension(values: DataFrame, key: str, value: str, what: str) -> DataFrame:
@@ -53,11 +53,16 @@ def category_dim(records: DataFrame) -> DataFrame:
     codes = valid_records(records).select(F.explode("categories").alias("category_code")).where(
         F.col("category_code").isNotNull() & (F.col("category_code") != "")
     )
+    return unique_categories(codes)
+
+
+def unique_categories(codes: DataFrame) -> DataFrame:
+    """(category_id, category_code) rows without repeats, failing if two codes share a key."""
     return _unique_key_dimension(codes, "category_id", "category_code", "category code")
 
 
 def contributor_affiliation(records: DataFrame) -> DataFrame:
-    """(contributor_id, affiliation): each name's most recent non-empty affiliation.
+    """(contributor_id, affiliation, known_at): each name's most recent non-empty affiliation.
 
     Most recent is the record with the newest updated instant; ties go to the
     greater affiliation. Grouped by the name's key so the result is already
@@ -70,18 +75,30 @@ def contributor_affiliation(records: DataFrame) -> DataFrame:
         & F.col("a.affiliation").isNotNull()
         & (F.col("a.affiliation") != "")
     )
-    return pairs.groupBy(surrogate_key(F.col("a.name")).alias("contributor_id")).agg(
-        F.max(F.struct(F.col("_ts"), F.col("a.affiliation").alias("affiliation")))[
-            "affiliation"
-        ].alias("affiliation")
+    latest = F.max(F.struct(F.col("_ts"), F.col("a.affiliation").alias("affiliation")))
+    return (
+        pairs.groupBy(surrogate_key(F.col("a.name")).alias("contributor_id"))
+        .agg(latest.alias("latest"))
+        .select("contributor_id", "latest.affiliation", F.col("latest._ts").alias("known_at"))
     )
 
 
+def contributor_sightings(records: DataFrame) -> DataFrame:
+    """(contributor_id, name, affiliation, known_at): the contributor table, and when each affiliation was given."""
+    return contributor_dim(records).join(contributor_affiliation(records), "contributor_id", "left")
+
+
+def merge_contributors(sightings: DataFrame) -> DataFrame:
+    """One row per contributor from the sightings of several loads, with the most recent affiliation."""
+    given = F.max(F.when(F.col("affiliation").isNotNull(), F.struct("known_at", "affiliation")))
+    names = _unique_key_dimension(sightings, "contributor_id", "name", "contributor name")
+    latest = sightings.groupBy("contributor_id").agg(given.alias("given"))
+    return names.join(latest, "contributor_id").select("contributor_id", "name", "given.affiliation", "given.known_at")
+
+
 def contributor_table(records: DataFrame) -> DataFrame:
     """(contributor_id, name, affiliation)."""
-    return contributor_dim(records).join(
-        contributor_affiliation(records), "contributor_id", "left"
-    ).select("contributor_id", "name", "affiliation")
+    return contributor_sightings(records).select("contributor_id", "name", "affiliation")
 
 
 def paper_project(kept: DataFrame) -> DataFrame:
@@ -204,19 +221,6 @@ def version_history(submissions: DataFrame) -> DataFrame:
     )
 
 
-def normalized_tables(records: DataFrame) -> dict[str, DataFrame]:
-    """The six tables built from raw records (invalid records are set aside)."""
-    kept = kept_records(records)
-    return {
-        "paper": paper_table(kept),
-        "contributor": contributor_table(records),
-        "paper_contributor": paper_contributor(kept),
-        "category": category_dim(records),
-        "paper_category": paper_category(kept),
-        "paper_submission": paper_submission(kept),
-    }
-
-
 def surrogate_key_report(records: DataFrame) -> DataFrame:
     """(kind, natural_key, key_id, collides) for both dimensions' natural keys."""
     from pyspark.sql import Window

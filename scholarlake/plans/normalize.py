@@ -7,7 +7,9 @@ tables with their row counts observed during the write itself, and checks that
 every bridge key resolves.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,8 +23,18 @@ from scholarlake.operators.records import (
 )
 from scholarlake.schemas import TABLE_NAMES
 from scholarlake.session import new_work_dir
+from scholarlake.sources.keyed_table import KeyedTable
 from scholarlake.sources.tables import read_table
 
+# The four tables built from each paper's kept record, and the key that rows are replaced by.
+PAPER_TABLES = {
+    "paper": tables.paper_table,
+    "paper_contributor": tables.paper_contributor,
+    "paper_category": tables.paper_category,
+    "paper_submission": tables.paper_submission,
+}
+TABLE_KEYS = {"contributor": "contributor_id", "category": "category_id"} | dict.fromkeys(PAPER_TABLES, "paper_id")
+
 COUNTS = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
 
 
@@ -170,34 +182,58 @@ def incremental_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_paper_table(read_table(spark, data_dir, "feed_records"))
 
 
-def upsert_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Kept records after laying one load's valid records over the stored kept records."""
-    incoming = valid_records(as_records(incoming))
-    merged = stored.unionByName(incoming.select(*stored.columns))
-    return keep_first_per_id(merged, latest_run_first(merged))
+def keep_newest(
+    kept: KeyedTable, incoming: DataFrame, order: Callable[[DataFrame], list[Column]], version: int | None = None
+) -> DataFrame:
+    """Merge valid records into the stored kept record of each paper; returns those of the incoming ids.
+
+    ``order`` decides between records of one id, as ``newest_first`` or ``latest_run_first``.
+    """
+    stored = kept.groups(incoming, before=version)
+    if stored is not None:
+        incoming = incoming.unionByName(stored.select(*incoming.columns))
+    return kept.put(keep_first_per_id(incoming, order(incoming)), version)
 
 
-def load_dates(records: DataFrame, root: str, dates: list) -> str:
-    """Apply the records of each date in ``dates`` in order; returns the folder of the final state.
+def load_records(records: DataFrame, root: str, order: Callable, version: int | None = None) -> None:
+    """Bring the six tables under ``root`` up to date with more records.
 
-    Each load reads the previous state and writes a new version folder, never
-    overwriting a path it reads, then rewrites the six tables from it (the
-    dimensions from the names and codes of the current kept records). A rerun
-    of a date over the state that already holds it changes nothing.
+    Only the buckets of the papers, contributors and categories that ``records`` name are rewritten.
+    ``order`` is that of ``keep_newest``. Dimensions come first, so no bridge names a key that is
+    not there. A version loaded again replaces its earlier attempt.
     """
     spark = records.sparkSession
-    records = as_records(records)
-    state = None
-    for i, day in enumerate(dates):
-        incoming = records.where(F.col("run_date") == F.lit(day))
-        if state is None:
-            valid = valid_records(incoming)
-            merged = keep_first_per_id(valid, latest_run_first(valid))
-        else:
-            merged = upsert_records(spark.read.parquet(state), incoming)
-        target = f"{root}/state/v{i:06d}"
-        merged.write.mode("overwrite").parquet(target)
-        state = target
-        kept = spark.read.parquet(state)
-        write_tables(build_tables(kept, kept), f"{root}/tables/v{i:06d}")
-    return state
+    valid = valid_records(as_records(records))
+    stored = {name: KeyedTable(spark, f"{root}/{name}", [key]) for name, key in TABLE_KEYS.items()}
+
+    seen = tables.contributor_sightings(valid)
+    known = stored["contributor"].groups(seen, before=version)
+    seen = tables.merge_contributors(seen if known is None else seen.unionByName(known))
+    stored["contributor"].put(seen, version)
+    codes = tables.category_dim(valid)
+    known = stored["category"].groups(codes, before=version)
+    codes = codes if known is None else codes.unionByName(known)
+    stored["category"].put(tables.unique_categories(codes), version)
+
+    kept = keep_newest(KeyedTable(spark, f"{root}/_kept", ["id"]), valid, order, version)
+    touched = kept.select(F.col("id").alias("paper_id"))
+    for name, build in PAPER_TABLES.items():
+        stored[name].put(build(kept), version, touched)
+
+
+def loaded_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six tables as of the newest load that has reached all of them."""
+    stored = {name: KeyedTable(spark, f"{root}/{name}", [key]) for name, key in TABLE_KEYS.items()}
+    complete = min(max(table.versions()) for table in stored.values())
+    found = {name: table.read(before=complete + 1) for name, table in stored.items()}
+    return found | {"contributor": found["contributor"].drop("known_at")}
+
+
+def load_dates(records: DataFrame, root: str, dates: list) -> dict[str, DataFrame]:
+    """Load the records of each date in ``dates`` in order; returns the six tables.
+
+    The latest date that holds a paper gives its record. Loading a date again changes nothing.
+    """
+    for day in dates:
+        load_records(records.where(F.col("run_date") == F.lit(day)), root, latest_run_first)
+    return loaded_tables(records.sparkSession, root)

@@ -6,6 +6,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from scholarlake.operators.records import valid_records
+from scholarlake.operators.tables import category_dim, contributor_table
 from scholarlake.plans import events as ev
 from scholarlake.plans import harvest as hv
 from scholarlake.plans import normalize as nz
@@ -18,6 +20,10 @@ from scholarlake.sources.tables import read_table
 from .compare import duck
 
 
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def _within(est, exact):
     if exact < 100:
         return est == exact
@@ -183,8 +189,6 @@ def test_normalize_counts_and_reload(spark, sf_mid):
 
 
 def test_incremental_loader_equals_single_pass(spark, odd_dir, tmp_path):
-    from scholarlake.operators.tables import paper_table
-
     every = read_table(spark, odd_dir, "feed_records")
     # Four dates that share ids, so later loads replace earlier papers.
     shared = (
@@ -195,12 +199,13 @@ def test_incremental_loader_equals_single_pass(spark, odd_dir, tmp_path):
         for r in every.join(shared, "id", "left_semi").select("run_date").distinct().orderBy("run_date").limit(4).collect()
     ]
     records = every.where(F.col("run_date").isin(dates))
-    state = nz.load_dates(records, str(tmp_path), dates)
-    looped = paper_table(spark.read.parquet(state), (F.col("run_date").alias("source_run_date"),))
-    single = nz.incremental_paper_table(records)
-    assert sorted(looped.collect()) == sorted(single.collect())
-    again = nz.load_dates(records, str(tmp_path / "again"), dates + dates[-1:])
-    assert sorted(spark.read.parquet(again).collect()) == sorted(spark.read.parquet(state).collect())
+    single = nz.incremental_paper_table(records).drop("source_run_date")
+    valid = valid_records(records)
+    for load in (dates, dates[-1:]):  # the last date once more
+        loaded = nz.load_dates(records, str(tmp_path), load)
+        assert sorted(loaded["paper"].collect()) == sorted(single.collect())
+        assert same_rows(loaded["contributor"], contributor_table(valid))
+        assert same_rows(loaded["category"], category_dim(valid))
 
 
 def test_jsonl_round_trip_equals_parse(spark, sf_small):
