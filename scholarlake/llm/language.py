@@ -7,20 +7,20 @@ the word. A text's likelihood is the product over its words; the probabilities o
 languages given the text follow by Bayes' rule with equal priors.
 
 The piece probabilities are learned by expectation maximisation from labelled rows: a
-sample of about `TRAINING_ROWS` rows for each language, and of each language's words
-the `TRAINING_WORDS` most frequent. Every text is then scored whole.
+sample of about `TRAINING_ROWS` rows for each language. Every text is then scored whole.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.llm.text import read_documents, whole_text
@@ -29,7 +29,6 @@ from scholarlake.llm.words import by_bytes, distinct_parts, sums
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 TRAINING_ROWS = 1000
-TRAINING_WORDS = 100_000
 TRAINING_TURNS = 3
 SMOOTHING = 0.01
 LONGEST_WORD = 24  # letters; a longer run of letters is cut into such words
@@ -40,12 +39,18 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def letters(texts: pa.Array) -> pa.ListArray:
-    """Each text's runs of letters in lower case, at most `LONGEST_WORD` letters each."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL]+", " ")
-    cut = pc.replace_substring_regex(spaced, rf"(\pL{{{LONGEST_WORD}}})", r"\1 ")
+    """Each text's runs of letters with their marks in lower case, at most `LONGEST_WORD` letters each."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]+", " ")
+    spaced = pc.replace_substring_regex(spaced, r"(^| )\pM+", r"\1")  # a mark needs a letter
+    cut = pc.replace_substring_regex(spaced, rf"((?:\pL\pM*){{{LONGEST_WORD}}})", r"\1 ")
     return pc.split_pattern(pc.utf8_trim(pc.replace_substring_regex(cut, " +", " "), " "), " ")
 
 
+def is_lettered(piece: str) -> bool:
+    """Whether a piece has nothing but letters and their marks."""
+    return piece != "" and all(c.isalpha() or category(c)[0] == "M" for c in piece)
+
+
 def _characters(words: list[str]) -> np.ndarray:
     width = max(map(len, words), default=1) or 1
     return np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
@@ -169,7 +174,7 @@ def train(labelled: DataFrame, vocabulary: str) -> LanguageModel:
     """
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     names = map(model.id_to_piece, range(model.get_piece_size()))
-    pieces = Pieces([p for p in names if p == WORD_START or p.removeprefix(WORD_START).isalpha()])
+    pieces = Pieces([p for p in names if p == WORD_START or is_lettered(p.removeprefix(WORD_START))])
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -177,16 +182,13 @@ def train(labelled: DataFrame, vocabulary: str) -> LanguageModel:
         return LanguageModel([], pieces, np.zeros((pieces.size, 0)))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, TRAINING_ROWS / sizes[k]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = (
         rows.where(draw < share[F.col("lang")])
         .mapInArrow(_count_words, "lang string, word string, n long")
         .where("word != ''")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(frequent))
-        .where(F.col("place") <= TRAINING_WORDS)
-        .orderBy("lang", "place")
+        .orderBy("lang", F.desc("n"), "word")
         .toArrow()
     )
     known = words["word"].combine_chunks().dictionary_encode()

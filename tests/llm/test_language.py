@@ -3,6 +3,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,8 +61,17 @@ def test_held_out_accuracy_and_odd_rows(documents):
     assert kept.where("doc_id in (900, 901, 902)").count() == 0
 
 
-def test_a_rare_language_keeps_its_words(documents, monkeypatch):
-    monkeypatch.setattr(language, "TRAINING_WORDS", 50)
+def test_marks_stay_with_their_letters(documents):
+    """Hindi and Thai words hold vowel signs; a mark alone is no letter."""
+    texts = ["हिन्दी, भाषा 12", "ภาษาไทยที่ดี!", "nai\u0308ve", "\u0301 \u0301a 7"]
+    assert language.letters(pa.array(texts)).to_pylist() == [["हिन्दी", "भाषा"], ["ภาษาไทยที่ดี"], ["nai\u0308ve"], ["a"]]
+    hindi, marathi = "यह एक किताब है और मैं पढ़ता हूँ", "हे एक पुस्तक आहे आणि मी वाचतो"
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([(hindi, "hi"), (marathi, "mr")] * 20)]
+    got = {r.doc_id: r.lang_pred for r in language.document_languages(documents(rows + [(99, "\u0301")]), VOCABULARY).collect()}
+    assert got == {i: lang for i, _, lang in rows} | {99: "und"}
+
+
+def test_a_rare_language_keeps_its_words(documents):
     rng = random.Random(5)
     rows = [(i, made_text(rng, "aa"), "aa") for i in range(200)] + [(900, "schu ung", "zz")]
     model = language.train(documents(rows), VOCABULARY)
