@@ -6,7 +6,9 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-SILENT = {"script", "style", "head", "title", "noscript", "template", "iframe", "svg", "object", "select"}
+SILENT = set(
+    "script style head title noscript template iframe svg object select textarea button label datalist".split()
+)
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set(
@@ -52,6 +54,8 @@ class Page(HTMLParser):
             self.controls[self.blocks[-1]] += 1
         if tag in ("html", "body"):
             return
+        if tag == "wbr":  # a place where a word may break, not its end
+            return
         if tag in VOID:
             self.texts.append((self.blocks[-1], " "))
             return

@@ -24,6 +24,12 @@ def test_parsing():
     assert [page.tags[p] for p in page.parents[1:]] == ["body", "div", "div", "body"]
 
 
+def test_form_controls_have_no_text_and_a_word_may_break():
+    assert whole("<p>one <button>Subscribe <b>now</b></button>two <textarea>a <b> c</textarea>three") == "one two three"
+    assert whole("<label for=x>Name</label><input id=x><p>long<wbr>word") == "longword"
+    assert whole("<div><button>never closed</div><p>text") == "text"
+
+
 def test_head_and_body_tags_may_be_left_out():
     head = "<html><head><meta charset=utf-8><title>no</title><style>p {}</style><noscript><p>no</p></noscript>"
     for between in ("</head><body>", "</head>", "<body>", "", "\n"):
