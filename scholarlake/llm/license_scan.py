@@ -69,7 +69,7 @@ ALL_RIGHTS = GAP.join(["", "all", "rights", "reserved"])
 # A statement ends before the license's words, which may be on its line or on the next ones,
 # but not beyond an empty line.
 TO_LICENSE = (
-    r"(?:(?!\n[^\p{L}\p{N}\n]*\n)[\s\S]){0,300}?"
+    r"(?:(?!\n[^\p{L}\p{N}\n]*\n)[\s\S])*?"
     rf"(?:{ALL_RIGHTS}|(?={GAP}(?:{'|'.join(w.replace(' ', GAP) for w in AFTER_COPYRIGHT)})\b))"
 )
 COPYRIGHT = (

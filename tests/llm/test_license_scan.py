@@ -83,5 +83,13 @@ def test_only_copyright_statements_are_left_out(documents):
     assert found(documents, texts) == [{"MIT"}, {"BSD-3-Clause"}, {"BSD-3-Clause"}, {"ISC"}, {"ISC"}, set(), set()]
 
 
+def test_many_holders(documents):
+    """Thirty made-up people under one mark, each on a line."""
+    mit = KNOWN["MIT"].partition("holders>\n")[2]
+    people = ",\n".join(f"Person {chr(65 + n % 26)}. Familyname of Town {n}" for n in range(30))
+    other = "Copyright (c) 2020 A. Person " + "(c) 2020 words without a license " * 3000
+    assert found(documents, [f"Copyright (c) 2020 {people}\n{mit}", other]) == [{"MIT"}, set()]
+
+
 def test_empty_table(documents):
     assert license_scan(documents([])).count() == 0
