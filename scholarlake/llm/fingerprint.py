@@ -8,10 +8,10 @@ or subtracts its vector without reading the rest of the text.
 A paragraph's vector has two parts:
 
 * eight lanes hashed from the whole paragraph, which decide equality;
-* a sketch: one lane counting the paragraph's phrases (runs of four words from its
-  start) and 128 lanes that each count the phrases with one hash bit set. As these
+* a sketch: one lane counting the paragraph's phrases and 128 lanes that each count the phrases with one hash bit set. As these
   counts behave like random projections, the angle between two sketches tells which
-  share of their phrases two texts have in common.
+  share of their phrases two texts have in common. A phrase goes on to a word that ends in
+  an e or in anything but a letter from a to z, so a word put in changes one phrase only.
 
 Everything is column arithmetic within a row, without UDFs.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.llm.text import read_documents, whole_text
 
-PHRASES = r"[^ \n]+(?: [^ \n]+){0,3}"
+PHRASES = r"(?:[^ \n]++(?<=[A-Za-df-z]) (?=[^ \n]))*+[^ \n]+"
 LANE = (1 << 32) - 1
 BIT_OF_EACH_LANE = (1 << 32) + 1  # two lanes to a long
 EQUALITY_SEEDS = range(4)

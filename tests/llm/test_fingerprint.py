@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +58,13 @@ def test_rows_without_id_and_empty_table(documents):
     got = fp.document_fingerprints(documents([(None, "abcd"), (None, None)])).collect()
     assert sorted(r.edited_sha256 for r in got) == sorted(hashlib.sha256(t).hexdigest() for t in (b"ab", b""))
     assert fp.document_fingerprints(documents([])).count() == 0
+
+
+def test_one_word_put_in_leaves_a_line_alike(spark):
+    words = "".join(random.Random(1).choices("abcdefgh     ", k=4000)).split()
+    line = " ".join(words)
+    texts = [(line, f"new {line}"), (line, " ".join([*words[:9], "new", *words[9:]])), ("x " * 50_000, "x " * 50_001)]
+    frame = spark.createDataFrame(texts, "a string, b string")
+    hashes = frame.select(fp.multiset_hash(F.col("a")).alias("a"), fp.multiset_hash(F.col("b")).alias("b"))
+    first, second, _ = [r[0] for r in hashes.select(fp.likeness(F.col("a"), F.col("b"))).collect()]
+    assert 0.97 < first < 1 and 0.97 < second < 1
