@@ -154,13 +154,13 @@ def jsonl_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records_jsonl(spark, root)
 
 
-def flow_completion(files: DataFrame) -> DataFrame:
+def flow_completion(files: DataFrame, root: str) -> DataFrame:
     """Per run_date: files staged, parsed, unparsed; records; ids loaded into paper and lost.
 
     An id reaches the paper table when any record carrying it is valid, on any
     date. The parse output is first reduced by (run_date, id) in one shuffle
-    (document outcome rows have a null id); both the per-date file counts and
-    the per-id decision read that one reduced exchange, so every document is
+    (document outcome rows have a null id) and stored under ``root``; both the per-date
+    file counts and the per-id decision read what is stored, so every document is
     parsed once and no join against the paper table is needed.
     """
     parsed = parse_staged(files, fields=["id", "published", "updated"])
@@ -171,6 +171,7 @@ def flow_completion(files: DataFrame) -> DataFrame:
         F.count_if(~is_doc).alias("_records"),
         F.max(F.when(~is_doc, is_valid_record())).alias("_valid"),
     )
+    reduced = store(reduced, f"{root}/reduced")
     per_date = reduced.groupBy("run_date").agg(
         F.sum("_staged").alias("staged"),
         F.sum("_parsed").alias("parsed"),
@@ -201,4 +202,4 @@ def flow_completion(files: DataFrame) -> DataFrame:
 
 
 def flow_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flow_completion(read_table(spark, data_dir, "staged_files"))
+    return flow_completion(read_table(spark, data_dir, "staged_files"), new_work_dir(spark, "flow_completion"))

@@ -141,13 +141,24 @@ def test_parse_documents_flat_rows(spark):
         assert first[key] == value, key
 
 
-def test_parse_runs_once_per_document(spark, sf_small):
-    """The flow check reads one reduced exchange twice, so the plan parses once."""
-    from scholarlake.plans.parsing import flow_completion
+def test_flow_check_parses_once_and_counts_every_date(spark, sf_mid, tmp_path):
+    from scholarlake.operators.records import valid_records
+    from scholarlake.plans import parsing
     from scholarlake.sources.tables import read_table
 
-    df = flow_completion(read_table(spark, sf_small, "staged_files"))
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("PythonMapInArrow") + plan.count("MapInArrow") >= 1
-    assert "CartesianProduct" not in plan
+    files = read_table(spark, sf_mid, "staged_files")
+    report = parsing.flow_completion(files, str(tmp_path))
+    assert "MapInArrow" not in report._jdf.queryExecution().executedPlan().toString()  # parsed when stored
+
+    outcomes = document_outcomes(parsing.parse_staged(files, []), ["run_date"]).collect()
+    records = parsing.parsed_records(files)
+    valid = {r.id for r in valid_records(records).select("id").collect()}
+    ids = [(r.run_date, r.id) for r in records.select("run_date", "id").collect()]
+    want = set()
+    for day in {r.run_date for r in outcomes}:
+        staged = [r.ok for r in outcomes if r.run_date == day]
+        own = {i for d, i in ids if d == day and i}
+        lost, records_of_day = len(own - valid), sum(d == day for d, _ in ids)
+        counts = (len(staged), sum(staged), len(staged) - sum(staged), records_of_day, len(own & valid), lost)
+        want.add((day, *counts, all(staged) and not lost))
+    assert set(map(tuple, report.collect())) == want
