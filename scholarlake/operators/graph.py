@@ -1,53 +1,34 @@
 """Connected components over papers and their authors, and author disambiguation.
 
-The co-authorship graph is never expanded into author pairs: a paper is a
-hyperedge over its authors. Components come from min-label propagation over
-the bipartite graph of (node, hyperedge) memberships: each round every hyperedge
-takes the smallest label of its members and every node the smallest label of
-its hyperedges. Both steps are aggregations with map-side combining, so a
-hyperedge or node of any size (a collaboration on a tenth of all papers) is
-reduced in partial aggregates rather than in one task. Rounds stop when no
-label changes; each round's labels are checkpointed to the shared checkpoint
-folder, which bounds the plan and lets a lost executor recompute only the
-latest round.
+The co-authorship graph is never expanded into author pairs: a paper is a hyperedge over
+its authors, and joins each of them to the smallest. The links are as many as the
+authorships, whatever the size of a collaboration.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import fold_name
+from scholarlake.operators.components import connected_components
 from scholarlake.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def hyperedge_components(members: DataFrame, node: str = "node", edge: str = "edge") -> DataFrame:
     """(node, component_id, component_size) of the graph whose hyperedges join their members.
 
     ``members`` holds one row per (node, edge) membership; nodes are longs.
-    component_id is the smallest node of the component. The rounds run until
-    the labels stop changing (a graph of diameter d needs about d rounds); the
-    result does not depend on row or round order.
+    component_id is the smallest node of the component. A node that shares no hyperedge
+    with another is a component of one.
     """
     checkpoint_root(members.sparkSession)
-    links = members.select(F.col(node).alias("node"), F.col(edge).alias("edge")).distinct()
-    links = links.checkpoint()
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        edge_min = links.join(labels, "node").groupBy("edge").agg(F.min("label").alias("elabel"))
-        new = links.join(edge_min, "edge").groupBy("node").agg(F.min("elabel").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") < F.col("_old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component_id"), "component_size"
+    links = members.select(F.col(node).alias("node"), F.col(edge).alias("edge")).distinct().checkpoint()
+    least = links.groupBy("edge").agg(F.min("node").alias("b"))
+    joined = connected_components(links.join(least, "edge").select(F.col("node").alias("a"), "b"))
+    alone = links.select("node").distinct().join(joined, "node", "left_anti")
+    labels = joined.unionByName(alone.withColumn("component", F.col("node")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        "node", F.col("component").alias("component_id"), "component_size"
     )
 
 

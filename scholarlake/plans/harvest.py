@@ -98,8 +98,7 @@ def snapshot_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     runs_io.write_manifests(_page_manifests(pages), f"{root}/manifests")
     trusted = runs_io.read_manifests(spark, f"{root}/manifests").where("successful")
     runs_io.publish_snapshot(runs.snapshot_promote(pages, trusted), f"{root}/latest")
-    latest = spark.read.parquet(f"{root}/latest")
-    return latest.select(F.col("run_date").cast("date"), "start_index", "run_id", "body")
+    return runs_io.read_snapshot(spark, f"{root}/latest")
 
 
 def snapshot_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:

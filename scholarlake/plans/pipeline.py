@@ -37,7 +37,7 @@ PAGE_RECORD = StructType(
 def feed_to_tables(pages: DataFrame, root: str) -> dict[str, int]:
     spark = pages.sparkSession
     harvest_run(pages, f"{root}/harvest")
-    published = spark.read.parquet(f"{root}/harvest/latest")
+    published = runs_io.read_snapshot(spark, f"{root}/harvest/latest")
     parsed = parse_documents(published, "body", ["run_id", "start_index", "run_date"])
     parsed.write.mode("overwrite").parquet(f"{root}/parsed")
     parsed = spark.read.parquet(f"{root}/parsed")
