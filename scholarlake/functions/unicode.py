@@ -10,7 +10,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 def fold_text(name: str | None) -> str | None:
@@ -31,4 +31,19 @@ def lowered_text(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t).lower(), na_action="ignore")
 
 
+def person_key(name: str | None) -> str:
+    """Last name and first initial without accents, from "First Last" or "Last, First"; '' without a name."""
+    letters = unicodedata.normalize("NFD", name or "").casefold()
+    words = " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
+    last, comma, first = words.partition(",")
+    if not comma:
+        first, _, last = words.rpartition(" ")
+    return f"{last.strip()}, {first.strip()[:1]}" if last.strip() else ""
+
+
+@pandas_udf(ArrayType(StringType()))
+def person_keys(names: pd.Series) -> pd.Series:
+    return names.map(lambda team: [person_key(n) for n in team], na_action="ignore")
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

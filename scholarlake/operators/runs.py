@@ -59,6 +59,29 @@ def offset_outcomes(log: DataFrame) -> DataFrame:
     return log.groupBy("run_id", "start_index").agg(*aggs)
 
 
+def chunk_times(log: DataFrame) -> DataFrame:
+    """(run_id, start_index, failed_at, good_at): when each chunk first failed and first was good."""
+    return log.groupBy("run_id", "start_index").agg(
+        F.min(F.when(~F.col("ok"), F.col("ts"))).alias("failed_at"),
+        F.min(F.when(F.col("ok"), F.col("ts"))).alias("good_at"),
+    )
+
+
+def manifest_alerts(chunks: DataFrame) -> DataFrame:
+    """One alert per run that failed a chunk, closed when the last of its failed chunks was repaired.
+
+    ``chunks`` comes from ``chunk_times``. A failure at or after a good row of its chunk is none.
+    """
+    failed = chunks.where("failed_at < good_at or (failed_at is not null and good_at is null)")
+    still_open = F.count_if(F.col("good_at").isNull())
+    return failed.groupBy("run_id").agg(
+        F.min("failed_at").alias("opened_at"),
+        F.when(still_open == 0, F.max("good_at")).alias("closed_at"),
+        F.count(F.lit(1)).alias("failed_chunks"),
+        still_open.alias("open_chunks"),
+    )
+
+
 def _chunk_name(offset: Column) -> Column:
     return F.concat(F.lit("chunk_"), offset.cast("string"), F.lit(".xml"))
 

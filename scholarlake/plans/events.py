@@ -93,3 +93,11 @@ GROUP BY stage, day, latest"""
 
 STAGE_EVENT_DEDUP_SQL = """
 SELECT stage, ts, is_error, duration_s, payload, count(*) AS copies FROM stage_events GROUP BY ALL"""
+
+FAILURE_ALERTS_SQL = """
+WITH chunks AS (SELECT run_id, start_index, bool_or(ok) AS good, max(ts) AS ts FROM harvest_log GROUP BY ALL)
+SELECT 'manifest' AS kind, 'harvest' AS stage, run_id::VARCHAR AS source_id, max(ts) AS ts
+FROM chunks GROUP BY run_id HAVING NOT bool_and(good)
+UNION ALL
+SELECT 'job', lower(trim(stage)), NULL, ts FROM stage_events
+WHERE CASE WHEN json_valid(payload) THEN payload ->> '$.jobRunState' = 'FAILED' END"""

@@ -253,6 +253,16 @@ SELECT DISTINCT c.run_date, c.start_index, c.run_id, c.body
 FROM classified c JOIN published p ON c.run_id = p.run_id
 WHERE c.outcome = 'good'"""
 
+# The successful run before the published one.
+SNAPSHOT_BACKUP_SQL = "WITH " + PAGE_OUTCOMES_SQL + """,
+backup AS (
+  SELECT r.run_date, max(r.run_id) AS run_id FROM page_runs r JOIN published p USING (run_date)
+  WHERE r.failed_chunks = 0 AND r.run_id < p.run_id GROUP BY r.run_date
+)
+SELECT DISTINCT c.run_date, c.start_index, c.run_id, c.body
+FROM classified c JOIN backup b ON c.run_id = b.run_id
+WHERE c.outcome = 'good'"""
+
 STALE_CHUNK_REPORT_SQL = "WITH " + PAGE_OUTCOMES_SQL + """,
 good AS (SELECT DISTINCT run_date, run_id, start_index FROM classified WHERE outcome = 'good')
 SELECT g.run_date, g.run_id, g.start_index FROM good g JOIN published p ON g.run_date = p.run_date

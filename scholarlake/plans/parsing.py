@@ -203,3 +203,10 @@ def flow_completion(files: DataFrame, root: str) -> DataFrame:
 
 def flow_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_completion(read_table(spark, data_dir, "staged_files"), new_work_dir(spark, "flow_completion"))
+
+
+# The XML files of the latest date (DuckDB dialect).
+XML_FILE_SCAN_SQL = """
+WITH latest AS (SELECT max(run_date) AS run_date FROM staged_files)
+SELECT path, run_date, octet_length(content) AS length FROM staged_files JOIN latest USING (run_date)
+WHERE starts_with(path, 'staging/' || run_date || '/') AND path LIKE '%.xml'"""

@@ -404,3 +404,39 @@ PRIMARY_CATEGORY_CHECK_SQL = "WITH " + KEPT_RECORDS_SQL + """
 SELECT id, primary_category, len(categories)::INTEGER AS n_categories,
        CASE WHEN primary_category = '' THEN 'missing' ELSE 'not_listed' END AS problem
 FROM kept WHERE primary_category = '' OR NOT list_contains(categories, primary_category)"""
+
+CATEGORY_TOP_CONTRIBUTORS_SQL = "WITH " + KEPT_RECORDS_SQL + """,
+a AS (SELECT DISTINCT id, name FROM (SELECT id, unnest(authors) AS name FROM kept) WHERE name IS NOT NULL),
+c AS (SELECT DISTINCT id, code FROM (SELECT id, unnest(categories) AS code FROM kept)
+      WHERE code IS NOT NULL AND code <> ''),
+n AS (SELECT code AS category_code, ('0x' || substr(md5(name), 1, 15))::BIGINT AS contributor_id, name,
+             count(*) AS n_papers FROM a JOIN c USING (id) GROUP BY code, name)
+SELECT category_code, (row_number() OVER (PARTITION BY category_code
+         ORDER BY n_papers DESC, name, contributor_id))::INTEGER AS pos, contributor_id, name, n_papers
+FROM n QUALIFY pos <= 5"""
+
+REVISION_LAG_SQL = "WITH s AS (" + PAPER_SUBMISSION_SQL + "), v AS (" + VERSION_HISTORY_SQL + """)
+SELECT v.work_id, count(*) AS n_versions, min(s.submission_date) AS first_submitted,
+       max(s.updated) FILTER (WHERE v.is_latest) AS latest_updated,
+       epoch(max(s.updated) FILTER (WHERE v.is_latest) - min(s.submission_date)) / 86400 AS lag_days
+FROM v JOIN s USING (paper_id) GROUP BY v.work_id HAVING count(*) > 1"""
+
+CONTRIBUTOR_TABLE_SQL = "WITH " + VALID_RECORDS_SQL + """,
+n AS (SELECT DISTINCT name FROM (SELECT unnest(authors) AS name FROM valid) WHERE name IS NOT NULL),
+f AS (SELECT a.name AS name, a.affiliation AS affiliation FROM (SELECT upd_ts, unnest(authorships) AS a FROM valid)
+      WHERE a.affiliation <> ''
+      QUALIFY row_number() OVER (PARTITION BY a.name ORDER BY upd_ts DESC NULLS LAST, a.affiliation DESC) = 1)
+SELECT ('0x' || substr(md5(name), 1, 15))::BIGINT AS contributor_id, name, affiliation
+FROM n LEFT JOIN f USING (name)"""
+
+SURROGATE_KEY_SQL = "WITH c AS (" + CONTRIBUTOR_DIM_SQL + "), g AS (" + CATEGORY_DIM_SQL + """),
+k AS (SELECT 'contributor' AS kind, name AS natural_key, contributor_id AS key_id FROM c
+      UNION ALL SELECT 'category', category_code, category_id FROM g)
+SELECT *, count(*) OVER (PARTITION BY kind, key_id) > 1 AS collides FROM k"""
+
+SNAPSHOT_OVERLAY_SQL = """
+WITH latest AS (SELECT * FROM feed_records WHERE run_date = (SELECT max(run_date) FROM feed_records))
+SELECT id, updated, run_date, chunk, title, 'incoming' AS origin FROM latest
+UNION ALL
+SELECT id, updated, run_date, chunk, title, 'base' FROM feed_records
+WHERE run_date < (SELECT max(run_date) FROM feed_records) AND id NOT IN (SELECT id FROM latest)"""
