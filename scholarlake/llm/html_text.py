@@ -32,8 +32,8 @@ from scholarlake.session import new_work_dir
 
 SAMPLED_PAGES = 200
 SAMPLED_TEXT = 2000  # characters of a page that may lend its text to training pages
-TRAINING_PAGES = 500
-TREES, DEPTH = 20, 5
+TRAINING_PAGES = 1000
+TREES, DEPTH = 30, 5
 PAGES_AT_ONCE = 200
 
 

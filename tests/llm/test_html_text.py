@@ -11,6 +11,11 @@ from scholarlake.llm.layouts import KEPT, labelled_page
 PAGES = "page_id long, url string, html string"
 
 
+@pytest.fixture(scope="module")
+def trees(spark, sf_small):
+    return html_text.train(spark.read.parquet(f"{sf_small}/pages.parquet"))
+
+
 def whole(html):
     page = Page(html)
     return page.text(np.ones(len(page.tags), bool))
@@ -71,3 +76,26 @@ def test_main_texts(spark):
     assert [got[i].text for i in (900, 901, 902)] == ["", "", ""]
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert html_text.main_texts(frame.where("false")).count() == 0
+
+
+STORY = (
+    "<p>The river rose in the night, and by morning the lower road was gone. People stood on the bridge.</p>"
+    "<p>Nobody had seen the water so high before. It took two days to fall, and a week to clear the mud.</p>"
+)
+SIGN_UP = "<div><p>Join our letter</p><input><button>Subscribe</button></div>"
+
+
+@pytest.mark.parametrize(
+    "before,after",
+    [
+        ("<div><a href=/>Home</a> <a href=/m>More</a></div><div>", f"</div>{SIGN_UP}"),
+        ("<div><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div><div>", "</div>"),
+        ("<nav><a href=/>Home</a></nav><article>", "</article><footer>Some rights reserved</footer>"),
+        ("<div class=top-menu><a href=/>Home</a></div><main>", "</main><div class=cookie-notice>We use cookies</div>"),
+    ],
+)
+def test_pages_written_by_hand(trees, before, after):
+    """Made-up pages, some without a telling name."""
+    page = Page(f"<html><body>{before}<h1>High water</h1>{STORY}{after}</body></html>")
+    found = page.text(html_text.choose(page.parents, trees.chances(page.features(trees.odds))))
+    assert found == whole(f"<h1>High water</h1>{STORY}")
