@@ -10,7 +10,8 @@ from scholarlake.sources.tables import store
 SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 
 
-def _terms(text: Column) -> Column:
+def terms(text: Column) -> Column:
+    """The terms of a text in order, repeats kept."""
     return F.filter(F.split(lowered_text(text), SEPARATOR), lambda t: t != "")
 
 
@@ -18,7 +19,7 @@ def postings(papers: DataFrame) -> DataFrame:
     """(term, paper_id, title_count, abstract_count) of a paper table."""
     words = [
         papers.select(
-            "paper_id", F.explode(_terms(F.col(field))).alias("term"), F.lit(field == "title").alias("in_title")
+            "paper_id", F.explode(terms(F.col(field))).alias("term"), F.lit(field == "title").alias("in_title")
         )
         for field in ("title", "abstract")
     ]

@@ -195,6 +195,15 @@ def keep_newest(
     return kept.put(keep_first_per_id(incoming, order(incoming)), version)
 
 
+def stored_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    return {name: KeyedTable(spark, f"{root}/{name}", [key]) for name, key in TABLE_KEYS.items()}
+
+
+def complete_versions(stored: dict[str, KeyedTable]) -> list[int]:
+    """Loads that have reached all tables, in order."""
+    return sorted(set.intersection(*[set(table.versions()) for table in stored.values()]))
+
+
 def load_records(records: DataFrame, root: str, order: Callable, version: int | None = None) -> None:
     """Bring the six tables under ``root`` up to date with more records.
 
@@ -204,7 +213,7 @@ def load_records(records: DataFrame, root: str, order: Callable, version: int |
     """
     spark = records.sparkSession
     valid = valid_records(as_records(records))
-    stored = {name: KeyedTable(spark, f"{root}/{name}", [key]) for name, key in TABLE_KEYS.items()}
+    stored = stored_tables(spark, root)
 
     seen = tables.contributor_sightings(valid)
     known = stored["contributor"].groups(seen, before=version)
@@ -221,10 +230,10 @@ def load_records(records: DataFrame, root: str, order: Callable, version: int |
         stored[name].put(build(kept), version, touched)
 
 
-def loaded_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six tables as of the newest load that has reached all of them."""
-    stored = {name: KeyedTable(spark, f"{root}/{name}", [key]) for name, key in TABLE_KEYS.items()}
-    complete = min(max(table.versions()) for table in stored.values())
+def loaded_tables(spark: SparkSession, root: str, loads_back: int = 0) -> dict[str, DataFrame]:
+    """The six tables as of the newest load that has reached all of them, or of an earlier one."""
+    stored = stored_tables(spark, root)
+    complete = complete_versions(stored)[-1 - loads_back]
     found = {name: table.read(before=complete + 1) for name, table in stored.items()}
     return found | {"contributor": found["contributor"].drop("known_at")}
 
