@@ -110,6 +110,7 @@ def train(pages: DataFrame) -> Trees:
     texts = [t for t in texts if t] or ["Text of a page."]
     blocks, odds = _labelled_rows(texts)
     rows = spark.createDataFrame(blocks).select(array_to_vector("values").alias("features"), "label")
+    rows = rows.coalesce(1)  # a few megabytes, read again for every level of every tree
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(rows)
     path = f"{new_work_dir(spark, 'html_text')}/trees"
     model.write().save(path)
