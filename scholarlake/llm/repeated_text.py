@@ -44,6 +44,17 @@ STRINGS = {"anchor": np.uint32, "hash": np.uint64, "owner": np.int64, "length":
 COVERED = {"hash": np.uint64, "begin": np.int32, "end": np.int32}
 
 
+def same_strings(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place of each different hash, in order of the hashes; the number of each place's hash
+    among them; and the smallest owner of each. One sort by a single number is all it takes."""
+    order = np.argsort(hashes)
+    new = starts(hashes[order])
+    different = np.empty(len(order), int)
+    different[order] = np.cumsum(new) - 1
+    least = np.minimum.reduceat(owners[order], np.flatnonzero(new)) if len(order) else owners
+    return order[new], different, least
+
+
 class Block:
     """The documents of one block with their runs."""
 
@@ -56,23 +67,20 @@ class Block:
         self.hash = byte_hashes(self.data, self.runs.start, self.runs.end)
         ids = pc.fill_null(self.rows["doc_id"].cast(pa.int64()), NO_ID).to_numpy()
         self.doc = ids[np.searchsorted(self.bounds, self.runs.start, "right") - 1] if len(self.hash) else self.hash.astype(int)
+        self.first, self.different, self.least = same_strings(self.hash, self.doc)
 
     def different_runs(self) -> dict[str, np.ndarray]:
         """Each different run, with the smallest document of the block that holds it."""
-        order = np.lexsort((self.doc, self.hash, self.runs.anchor))
-        anchor, hashes = self.runs.anchor[order], self.hash[order]
-        first = starts(anchor, hashes)
-        return {"anchor": anchor[first], "hash": hashes[first], "owner": self.doc[order][first]}
+        return {"anchor": self.runs.anchor[self.first], "hash": self.hash[self.first], "owner": self.least}
 
     def owners(self, answers: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The smallest document of all that holds each run, and the state of its anchor."""
-        own = self.different_runs()
-        known, owner = np.concatenate((answers["hash"], own["hash"])), np.concatenate((answers["owner"], own["owner"]))
-        state = np.concatenate((answers["state"], np.zeros(len(own["hash"]), np.int8)))
-        order = np.lexsort((-state, owner, known))  # an answer is never above the block's own
-        first = order[starts(known[order])]
-        at = np.searchsorted(known[first], self.hash)
-        return owner[first][at], state[first][at]
+        owner, state = self.least.copy(), np.zeros(len(self.least), np.int8)
+        order = np.argsort(answers["hash"])  # a search for sorted numbers is much faster
+        at = np.searchsorted(self.hash[self.first], answers["hash"][order])
+        owner[at] = answers["owner"][order]  # never above the block's own
+        state[at] = answers["state"][order]
+        return owner[self.different], state[self.different]
 
     def contested(self, owner: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Strings that must be compared with those of other blocks, and the starts of 50-byte
@@ -91,28 +99,25 @@ class Block:
             "anchor": np.concatenate((self.runs.anchor[whole], hashes)),
             "owner": self.doc[np.concatenate((whole, run))],
         }
-        order = np.lexsort((strings["owner"], strings["hash"]))
+        order = np.argsort(strings["hash"])
         strings = {name: values[order] for name, values in strings.items()}
-        new = starts(strings["hash"])
-        least = strings["owner"] == strings["owner"][new][np.cumsum(new) - 1]
+        _, different, owner = same_strings(strings["hash"], strings["owner"])
+        least = strings["owner"] == owner[different]
         return {name: values[least] for name, values in strings.items()}, strings["start"][~least]
 
 
 def _smallest_holders(announced: pa.Table, crowded: int) -> pa.Table:
     """Answers to each block: its runs that others hold too, or whose anchor is contested."""
     all_runs, rows = gather(announced, ANNOUNCED)
-    order = np.lexsort((all_runs["owner"], all_runs["hash"], all_runs["anchor"]))
-    anchor, hashes, owner = (all_runs[c][order] for c in ("anchor", "hash", "owner"))
-    new_anchor, new_run = starts(anchor), starts(anchor, hashes)
-    run = np.cumsum(new_run) - 1
-    holders = np.bincount(run)[run]
-    group = np.cumsum(new_anchor) - 1
-    different = np.bincount(group, new_run)[group]
-    state = np.where(different > crowded, DEALT_AGAIN, np.where(different > 1, CONTESTED, 0))
-    told = (holders > 1) | (state > 0)
-    answers = {"hash": hashes, "owner": owner[new_run][run], "state": state.astype(np.int8)}
-    blocks = announced["block"].to_numpy()[rows[order]]
-    return deal("block", blocks[told], {k: v[told] for k, v in answers.items()})
+    first, run, owner = same_strings(all_runs["hash"], all_runs["owner"])
+    holders = np.bincount(run, minlength=len(first))
+    _, anchor, _ = same_strings(all_runs["anchor"][first], owner)
+    different = np.bincount(anchor)[anchor]
+    state = np.where(different > crowded, DEALT_AGAIN, np.where(different > 1, CONTESTED, 0)).astype(np.int8)
+    told = np.flatnonzero(((holders > 1) | (state > 0))[run])
+    run = run[told]
+    answers = {"hash": all_runs["hash"][told], "owner": owner[run], "state": state[run]}
+    return deal("block", announced["block"].to_numpy()[rows[told]], answers)
 
 
 def _covered_parts(strings: pa.Table) -> pa.Table:

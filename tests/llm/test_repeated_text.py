@@ -117,3 +117,12 @@ def test_one_very_long_text(documents):
     found = repeated_text.remove_repeats(documents(rows), 5000)
     got = found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
     assert sorted(map(tuple, got), key=repr) == expected(rows)
+
+
+def test_same_strings_are_grouped_with_their_smallest_document():
+    hashes = np.array([9, 4, 9, 7, 4, 9], np.uint64)
+    places, different, least = repeated_text.same_strings(hashes, np.array([5, 8, 2, 6, 3, 4]))
+    assert hashes[places].tolist() == [4, 7, 9]
+    assert different.tolist() == [2, 0, 2, 1, 0, 2]
+    assert least.tolist() == [3, 6, 2]
+    assert [len(part) for part in repeated_text.same_strings(hashes[:0], np.zeros(0, int))] == [0, 0, 0]
