@@ -34,7 +34,8 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 def deal(key: str, keys: np.ndarray, columns: dict[str, np.ndarray], **fixed: int) -> pa.Table:
     """One row for each different key, with its share of each column as packed numbers."""
     order = np.argsort(keys, kind="stable")
-    found, first = np.unique(keys[order], return_index=True)
+    first = np.flatnonzero(starts(keys[order]))
+    found = keys[order[first]]
     out = {key: pa.array(found.astype(np.int64))}
     out |= {name: pa.array(np.full(len(found), value)) for name, value in fixed.items()}
     for name, values in columns.items():

@@ -18,7 +18,7 @@ from scholarlake.llm.words import Ragged
 LEAST = 50  # bytes of the shortest repeat
 GRAM = 20  # bytes under one anchor hash
 LONGEST_RUN = 64  # positions; in periodic text an anchor could go on for ever
-SLICE = 1 << 17  # positions worked on at a time, so that memory doesn't follow a text's length
+SLICE = 1 << 15  # positions worked on at a time, few enough for a processor's cache
 U = np.uint64
 
 
