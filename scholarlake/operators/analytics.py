@@ -103,17 +103,14 @@ def institution_ranking_approx(valid: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _pairs_of_sorted(arr: Column) -> Column:
-    """Every (a, b) with a before b in a sorted, distinct array, as structs."""
-    return F.flatten(
-        F.transform(
-            arr,
-            lambda x, i: F.transform(
-                F.slice(arr, i + 2, F.greatest(F.size(arr) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("a"), y.alias("b")),
-            ),
-        )
-    )
+def _pairs_of_sorted(kept: DataFrame, arr: Column) -> DataFrame:
+    """Every (a, b) with a before b in each record's sorted, distinct array.
+
+    The array is a column before it is taken apart, so that it is built once for a record
+    and not again for each of its elements.
+    """
+    first = kept.select(arr.alias("all")).select("all", F.posexplode_outer("all").alias("at", "a"))
+    return first.select("a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("b"))
 
 
 def coauthor_pairs(kept: DataFrame) -> DataFrame:
@@ -122,9 +119,7 @@ def coauthor_pairs(kept: DataFrame) -> DataFrame:
     Pairs come from each paper's own author list (bounded by that paper's
     size), and one shuffle with map-side combining counts them.
     """
-    pairs = kept.select(
-        F.inline(_pairs_of_sorted(_distinct_author_keys(F.col("authors"))))
-    )
+    pairs = _pairs_of_sorted(kept, _distinct_author_keys(F.col("authors")))
     return pairs.groupBy(
         F.col("a").alias("contributor_a"), F.col("b").alias("contributor_b")
     ).agg(F.count(F.lit(1)).alias("n_papers"))
@@ -133,7 +128,7 @@ def coauthor_pairs(kept: DataFrame) -> DataFrame:
 def category_cooccurrence(kept: DataFrame) -> DataFrame:
     """(code_a, code_b, n_papers) for category pairs listed on one paper."""
     codes = F.array_sort(_distinct_codes(F.col("categories")))
-    pairs = kept.select(F.inline(_pairs_of_sorted(codes)))
+    pairs = _pairs_of_sorted(kept, codes)
     return pairs.groupBy(F.col("a").alias("code_a"), F.col("b").alias("code_b")).agg(
         F.count(F.lit(1)).alias("n_papers")
     )
