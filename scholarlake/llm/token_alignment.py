@@ -16,9 +16,9 @@ This small table goes to every task.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +35,10 @@ from scholarlake.llm.words import Ragged, by_bytes, distinct_parts, sums
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BATCH_BYTES = 8 << 20
 AT_ONCE = 10_000  # stretches
-BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+TOGETHER = 100  # plain stretches given to a tokenizer as one text, as each call has a cost of its own
+PLAIN = "^ [!-~]+$"
+# How white space beyond ASCII starts in UTF-8: U+0085 and U+00A0, or one of three bytes.
+WIDE_SPACES = [0xC2], [0xE19A, 0xE280, 0xE281, 0xE380]
 SEPARATORS = ",|;"  # after a token: its own side goes on, the other side follows, the group ends
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -105,6 +108,30 @@ def _joined(strings: pa.Array, picks: np.ndarray, bounds: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(strings.type, len(bounds) - 1, [None, ends, taken.buffers()[2]])
 
 
+def stretches_of(texts: pa.StringArray) -> pa.ListArray:
+    """Each text with a space before it, cut before every space between two other characters.
+
+    A space beside a character that may be white space beyond ASCII is left uncut. Null and empty
+    texts have no stretches.
+    """
+    spaced = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise(" ", texts, ""))
+    lengths = pc.binary_length(spaced).to_numpy()
+    text_ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    own = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(spaced)], pa.int32()), spaced), "")[0].as_buffer()
+    read = np.concatenate((np.zeros(3, np.uint8), np.frombuffer(own, np.uint8), np.zeros(3, np.uint8)))
+    at = np.flatnonzero(read == 0x20)
+    at = at[(read[at - 1] > 0x20) & (read[at + 1] > 0x20)]
+    before, after = ((read[at + n].astype(np.int32) << 8) + read[at + n + 1] for n in (-3, 1))
+    two, three = WIDE_SPACES
+    wide = np.isin(before & 0xFF, two) | np.isin(before, three) | np.isin(after >> 8, two) | np.isin(after, three)
+    begins = np.zeros(len(own), bool)
+    begins[at[~wide] - 3] = begins[text_ends[:-1][lengths > 0]] = True
+    starts = np.flatnonzero(begins)
+    cuts = pa.py_buffer(np.append(starts, text_ends[-1]).astype(np.int32))
+    parts = pa.Array.from_buffers(pa.string(), len(starts), [None, cuts, own])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, text_ends), pa.int32()), parts)
+
+
 class Stretches(NamedTuple):
     """The alignment of different stretches of text."""
 
@@ -114,18 +141,30 @@ class Stretches(NamedTuple):
     groups: pa.Array  # "1,2|3;4|5,6;": ids of a and b in each group
 
 
-def align_stretches(stretches: list[str], words: Vocabularies) -> Stretches:
-    """Align stretches of text, each as it stands after a space."""
-    spaced = [f" {s}" for s in stretches]
+def align_stretches(stretches: pa.StringArray, words: Vocabularies, together: int = 1) -> Stretches:
+    """Align stretches of text, each with the space before it.
+
+    With `together`, that many are encoded as one text. Every one must then be a space and other
+    characters, so that no token reaches from one into the next.
+    """
+    spaced = stretches.to_pylist()
+    if together > 1:
+        spaced = ["".join(spaced[at : at + together]) for at in range(0, len(spaced), together)]
     a_ids = [e.ids for e in words.a.encode_batch_fast(spaced, add_special_tokens=False)]
-    b_ids = words.b.encode(stretches, num_threads=1)
-    own = pa.array(spaced).cast(pa.binary())
+    b_ids = words.b.encode([s[1:] for s in spaced], num_threads=1)
+    own = stretches.cast(pa.binary())
+    own_ends = np.cumsum(pc.binary_length(own).to_numpy(), dtype=np.int64)
     right, sides = np.ones(len(stretches), bool), []
     for ids, entries in ((a_ids, words.a_bytes), (b_ids, words.b_bytes)):
         bounds = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter((i for each in ids for i in each), np.int64, bounds[-1])
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, bounds[-1])
+        if together > 1:
+            ends = np.cumsum(pc.binary_length(entries).to_numpy()[flat], dtype=np.int64)
+            bounds = np.concatenate(([0], np.searchsorted(ends, own_ends, "right")))
         right &= pc.equal(_joined(entries, flat, bounds), own).to_numpy(zero_copy_only=False)
         sides.append((flat, bounds, pc.binary_length(entries).to_numpy()))
+    if together > 1 and not right.all():  # one text that is not given back shifts all after it
+        return align_stretches(stretches, words)
     tokens, counts = [], []
     for flat, bounds, lengths in sides:
         sizes = np.diff(bounds) * right
@@ -159,11 +198,14 @@ class Batch:
     """The documents of one batch as lists of stretches."""
 
     def __init__(self, texts: pa.Array, words: Vocabularies):
-        parts = pa.array([BETWEEN.split(t) if t else [] for t in texts.to_pylist()], pa.list_(pa.string()))
-        different, self.stretch, bounds = distinct_parts(parts)
+        different, self.stretch, bounds = distinct_parts(stretches_of(texts))
+        plain = pc.match_substring_regex(different, PLAIN).to_numpy(zero_copy_only=False)
+        order = np.argsort(~plain, kind="stable")
+        different, self.stretch = different.take(pa.array(order)), np.argsort(order)[self.stretch]
         found = [
-            align_stretches(different[at : at + AT_ONCE].to_pylist(), words)
-            for at in range(0, max(1, len(different)), AT_ONCE)
+            align_stretches(part[at : at + AT_ONCE], words, together)
+            for part, together in ((different[: plain.sum()], TOGETHER), (different[plain.sum() :], 1))
+            for at in range(0, max(1, len(part)), AT_ONCE)
         ]
         self.counts = np.concatenate([f.counts for f in found])
         sizes = np.concatenate([f.links.lengths for f in found])

@@ -2,10 +2,11 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from scholarlake.llm.token_alignment import align_tokens, byte_alphabet, tokenizer_paths
+from scholarlake.llm.token_alignment import align_tokens, byte_alphabet, stretches_of, tokenizer_paths
 
 A_PATH, B_PATH = tokenizer_paths()
 A, B = Tokenizer.from_file(A_PATH), SentencePieceProcessor(model_file=B_PATH)
@@ -100,5 +101,13 @@ def test_empty_table_and_one_without_tokens(documents):
     assert aligned(documents([(1, None), (2, "▁")])) == [(1, *[0] * 6, ""), (2, *[0] * 6, "")]
 
 
+def test_texts_are_cut_only_before_single_spaces_between_other_characters():
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [None, "", "ab cd  ef", " x y ", "é 漢 ß", "z", *[f"a {s} b{s} {s}c" for s in spaces]]
+    found = stretches_of(pa.array(["cut off", *texts], pa.string())[1:]).to_pylist()
+    assert found[:6] == [[], [], [" ab", " cd  ef"], ["  x", " y "], [" é", " 漢", " ß"], [" z"]]
+    assert found[6:] == [[f" {t}"] for t in texts[6:]]
+
+
 def test_tokenizer_folder_can_be_given():
     assert tokenizer_paths("x") == (os.path.join("x", "byte_bpe_50k.json"), os.path.join("x", "piece_bpe_32k.model"))
