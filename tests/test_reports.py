@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
+
+from scholarlake.operators import graph
 from scholarlake.operators.graph import author_disambiguation
 from scholarlake.operators.history import papers_as_of
 from scholarlake.operators.quality import repaired_lines, schema_validate
@@ -160,3 +163,25 @@ def test_one_shared_coauthor_among_many_is_enough(spark):
     )
     person = {r.name: r.person_id for r in author_disambiguation(frame, frame).collect()}
     assert all(person[f"Maria Berg{n}"] == person[f"M. Berg{n}"] for n in range(20))
+
+
+TEAMS = (
+    "id string, published string, updated string, authors array<string>,"
+    " authorships array<struct<name string, affiliation string>>"
+)
+
+
+def test_a_coauthor_shared_by_a_small_and_a_large_team_is_enough(spark):
+    crowd = [f"{a}{b} Crowd{a}{b}" for a in "abcdef" for b in "ghijk"]
+    papers = [("p1", ["Maria Berg", "Tom Wood"]), ("p2", ["M. Berg", "Tom Wood", *crowd]), ("p3", ["Mia Berg", "Al Hill"])]
+    frame = spark.createDataFrame([(i, "", "", a, []) for i, a in papers], TEAMS)
+    person = {r.name: r.person_id for r in author_disambiguation(frame, frame).collect()}
+    assert person["Maria Berg"] == person["M. Berg"] != person["Mia Berg"]
+
+
+def test_coauthors_are_not_listed_for_names_that_are_joined_already(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_shared_coauthors", lambda *_: pytest.fail("co-authors were listed"))
+    papers = [(f"p{i}", "", "", [n, "Tom Wood"], [(n, "Some Institute")]) for i, n in enumerate(["Maria Berg", "M. Berg"])]
+    frame = spark.createDataFrame(papers, TEAMS)
+    person = {r.name: r.person_id for r in author_disambiguation(frame, frame).collect()}
+    assert person["Maria Berg"] == person["M. Berg"] != person["Tom Wood"]
