@@ -33,3 +33,19 @@ def test_nearly_all_of_the_most_similar_works_are_found(spark):
 def test_works_with_short_words_only(spark):
     rows = [("a", "", "go is it", ""), ("b", "", "go is it", "so"), ("c", "", "long words here", "")]
     assert {r.work_id for r in paper_recommendations(spark.createDataFrame(rows, PAPERS)).collect()} == {"a", "b", "c"}
+
+
+def test_terms_stay_with_their_works_while_they_are_weighted(spark):
+    rows = [(f"w{i}", "", f"word{'abcdefgh'[i % 8]} of some text", "text" * (i % 3)) for i in range(40)]
+    frame = spark.createDataFrame(rows, PAPERS)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # Spark's guess at the size of the weights grows with the number of tasks
+    try:
+        few, many = signatures(frame), signatures(frame, sent_terms=0)
+        plans = [s._jdf.queryExecution().executedPlan().toString() for s in (few, many)]
+    finally:
+        spark.conf.set(setting, usual)
+    assert "SortMergeJoin" not in plans[0] and "SortMergeJoin" in plans[1]
+    assert plans[1].index("partial_sum") < plans[1].index("Exchange")  # no sums of single terms are sent
+    assert sorted(few.collect()) == sorted(many.collect())
